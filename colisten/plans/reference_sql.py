@@ -2,8 +2,9 @@
 
 Each file states in plain SQL what one job returns, over views named like
 the stored tables (``flat_entries``, ``slice_playlists``, ``log_lines``
-...).  Bodies that start with a common-table list are prefixed with the
-flat-table row rules, so every statement is self-contained.
+...).  Bodies that use the clean flat tables (``valid_entries`` ...) are
+prefixed with the row rules as common tables, so every statement is
+self-contained.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ def statement(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
     lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
     text = "\n".join(lines).strip()
-    if text.upper().startswith("SELECT") or text.upper().startswith("WITH"):
+    if "valid_" not in text or text.upper().startswith("WITH"):
         return text
     prelude = (SQL_DIR / f"{PRELUDE}.sql").read_text()
+    prelude = "\n".join(ln for ln in prelude.splitlines() if not ln.lstrip().startswith("--"))
+    if text.upper().startswith("SELECT"):
+        return f"WITH {prelude.strip()}\n{text}"
     return f"WITH {prelude.strip()},\n{text}"
