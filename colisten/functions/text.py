@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Every character with code point U+0000 to U+0020: blank, tab, line breaks
@@ -48,7 +49,7 @@ def _name_key_one(value: str | None) -> str | None:
     return _SPACE_RUN.sub(" ", folded).strip()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _name_key_batch(values: pd.Series) -> pd.Series:
     return values.map(_name_key_one)
 
