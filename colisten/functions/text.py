@@ -39,27 +39,26 @@ def replace_commas_expr(column: Column | str) -> Column:
     return F.translate(col, ",", ".")
 
 
-_SPACE_RUN = re.compile(r"\s+")
-
-
-def _name_key_one(value: str | None) -> str | None:
-    if value is None:
-        return None
-    folded = unicodedata.normalize("NFKC", value).casefold()
-    return _SPACE_RUN.sub(" ", folded).strip()
-
-
-@pandas_udf(T.StringType())
-def _name_key_batch(values: pd.Series) -> pd.Series:
-    return values.map(_name_key_one)
-
-
 def name_key(column: Column | str) -> Column:
     """Matching key for names: Unicode NFKC, full case folding, runs of
     white space collapsed to one blank, trimmed.
 
     Spark has no Unicode normalisation function, so this one step runs as an
-    Arrow-batched pandas UDF; everything around it stays in the JVM.
+    Arrow-batched pandas UDF; everything around it stays in the JVM.  The
+    function is built here so it travels to the executors by value and
+    needs nothing but the standard library there.
     """
+    space_run = re.compile(r"\s+")
+
+    def one(value):
+        if value is None:
+            return None
+        folded = unicodedata.normalize("NFKC", value).casefold()
+        return space_run.sub(" ", folded).strip()
+
+    @pandas_udf(T.StringType())
+    def batch(values: pd.Series) -> pd.Series:
+        return values.map(one)
+
     col = F.col(column) if isinstance(column, str) else column
-    return _name_key_batch(col)
+    return batch(col)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from colisten.operators import cleaning, exports
 from colisten.operators import library as lib
+from colisten.session import scratch_path
 from colisten.sources import sinks, slices
 from colisten.sources import tables as tb
 
@@ -107,9 +108,12 @@ def duplicate_slice_playlists(spark: SparkSession, root: str) -> DataFrame:
     return exports.duplicate_playlists(tb.load(spark, root, "slice_playlists"))
 
 
-def upsert_playlists_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Current playlist table over every exported version."""
-    return exports.latest_versions(tb.load(spark, root, "slice_playlists"))
+def upsert_playlists_latest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge every exported version into the current playlist table at
+    ``target`` (a fresh table below the checkpoint root unless given) and
+    return the merged table."""
+    target = target or scratch_path(spark, "playlists-current")
+    return upsert_into_table(spark, tb.load(spark, root, "slice_playlists"), target)
 
 
 def upsert_into_table(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colisten.operators import cleaning
+from colisten.session import scratch_path
 from colisten.sources import flat, sinks
 from colisten.sources import tables as tb
 
@@ -32,11 +33,22 @@ def read_entries_csv(spark: SparkSession, root: str) -> DataFrame:
     return tb.valid_entries(spark, root)
 
 
-def rejected_flat_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored flat row the row rules drop, with table and reason."""
-    parts = [flat.rejected_rows(tb.flat_fields(spark, root, k), flat.KINDS[k])
-             for k in ("playlists", "tracks", "artists", "entries")]
-    return reduce(DataFrame.unionByName, parts)
+def rejected_flat_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every stored flat row the row rules drop, with table and reason.
+
+    The clean tables are written to ``<out>/<kind>`` and the rejected rows
+    to ``<out>/quarantine`` beside them (Parquet, so text stays exact);
+    ``out`` defaults to a fresh folder below the checkpoint root.
+    """
+    out = out or scratch_path(spark, "flat-tables")
+    parts = []
+    for kind in ("playlists", "tracks", "artists", "entries"):
+        fields = tb.flat_fields(spark, root, kind)
+        flat.apply_row_rules(fields, flat.KINDS[kind]).write.mode("overwrite").parquet(f"{out}/{kind}")
+        parts.append(flat.rejected_rows(fields, flat.KINDS[kind]))
+    rejected = reduce(DataFrame.unionByName, parts)
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def quarantine_flat_csv(spark: SparkSession, csv_paths: dict[str, str], out: str) -> DataFrame:
@@ -85,16 +97,22 @@ def replace_commas(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.replace_commas(tb.valid_tracks(spark, root), ["track_name", "album_name"])
 
 
-def sort_by_name(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct valid artists in export order (name, then URI), numbered."""
-    return cleaning.sort_by_name(cleaning.dedupe_rows(tb.valid_artists(spark, root)),
-                                 "artist_name", "artist_uri")
+def sort_by_name(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct valid artists in export order (name, then URI), numbered,
+    and written as one headerless CSV file in that order."""
+    numbered = cleaning.sort_by_name(cleaning.dedupe_rows(tb.valid_artists(spark, root)),
+                                     "artist_name", "artist_uri")
+    export_sorted_csv(numbered, out or scratch_path(spark, "artists-sorted"))
+    return numbered
 
 
-def sort_by_pid(spark: SparkSession, root: str) -> DataFrame:
-    """Valid entries in export order (numeric pid, pos, track), numbered."""
-    return cleaning.sort_by_pid(tb.valid_entries(spark, root), ["pos", "track_uri"]).select(
+def sort_by_pid(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Valid entries in export order (numeric pid, pos, track), numbered,
+    and written as one headerless CSV file in that order."""
+    numbered = cleaning.sort_by_pid(tb.valid_entries(spark, root), ["pos", "track_uri"]).select(
         "seq", "pid", "track_uri", "pos")
+    export_sorted_csv(numbered, out or scratch_path(spark, "entries-sorted"))
+    return numbered
 
 
 def export_sorted_csv(df: DataFrame, out: str) -> None:

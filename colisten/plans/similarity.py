@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from colisten.operators import artists as art
 from colisten.operators import similarity as ops
+from colisten.session import scratch_path
 from colisten.sources import flat, sinks
 from colisten.sources import tables as tb
 
@@ -82,17 +83,18 @@ def pair_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.pair_counts(tb.valid_entries(spark, root), "pairs")
 
 
-def most_similar_for_all(spark: SparkSession, root: str, count: str = "pairs") -> DataFrame:
-    return ops.most_similar_for_all(tb.valid_entries(spark, root), tb.valid_tracks(spark, root),
-                                    count)
-
-
-def most_similar_for_all_text(spark: SparkSession, root: str, out: str,
-                              count: str = "pairs") -> DataFrame:
-    """Best partner of every track, written as ``a,b,c,d,e`` text lines."""
-    result = most_similar_for_all(spark, root, count)
-    sinks.write_text(result, out, parens=False, single_file=False)
-    return result
+def most_similar_for_all(spark: SparkSession, root: str, count: str = "pairs",
+                         out: str | None = None) -> DataFrame:
+    """Best partner of every track with both names, also written as
+    ``a,b,c,d,e`` text lines (to a fresh folder below the checkpoint root
+    unless ``out`` is given); returns the written rows."""
+    result = ops.most_similar_for_all(tb.valid_entries(spark, root), tb.valid_tracks(spark, root),
+                                      count)
+    out = out or scratch_path(spark, "similar-for-all")
+    result.write.mode("overwrite").parquet(f"{out}/rows")
+    written = spark.read.parquet(f"{out}/rows")
+    sinks.write_text(written, f"{out}/text", parens=False, single_file=False)
+    return written
 
 
 def most_similar_artist(spark: SparkSession, root: str,
