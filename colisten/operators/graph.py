@@ -15,8 +15,9 @@ per distinct (playlist, track) and carries exactly the same information:
   ``c(u) = rank(u) / W(u)`` and ``S_p`` the sum of ``c`` over ``p``, and
   ``W(u) = sum over playlists p holding u of (n_p - 1)``.
 
-Iterations checkpoint to the shared checkpoint folder so lineage stays
-short and a lost executor only costs the current iteration.
+Every iteration is written as a Parquet table below the shared
+checkpoint folder, so lineage stays short and a lost executor only costs
+the current iteration; the previous iteration's table is then removed.
 """
 
 from __future__ import annotations
@@ -25,26 +26,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colisten.operators.itemsets import memberships
+from colisten.session import materialize, remove_materialized
 
 
 def connected_components(entries: DataFrame, max_iterations: int = 100) -> DataFrame:
     """``(track_uri, component)``: the smallest track URI reachable from each track."""
-    member = memberships(entries).checkpoint()
-    labels = member.select("track_uri").distinct().select(
-        "track_uri", F.col("track_uri").alias("component")).checkpoint()
+    spark = entries.sparkSession
+    member, member_path = materialize(memberships(entries), "components-members")
+    labels, labels_path = materialize(
+        member.select("track_uri").distinct().select(
+            "track_uri", F.col("track_uri").alias("component")), "components-labels")
     for _ in range(max_iterations):
         per_playlist = (member.join(labels, "track_uri")
                         .groupBy("pid").agg(F.min("component").alias("component")))
         updated = (member.join(per_playlist, "pid")
                    .groupBy("track_uri").agg(F.min("component").alias("new")))
         step = (labels.join(updated, "track_uri", "left")
-                .select("track_uri", F.least("component", F.coalesce("new", "component")).alias("new"),
-                        (F.coalesce("new", "component") < F.col("component")).alias("moved"))
-                .checkpoint())
-        changed = step.where("moved").limit(1).count()
-        labels = step.select("track_uri", F.col("new").alias("component"))
-        if changed == 0:
+                .select("track_uri", F.least("component", F.coalesce("new", "component")).alias("component"),
+                        (F.coalesce("new", "component") < F.col("component")).alias("moved")))
+        step, step_path = materialize(step, "components-labels")
+        remove_materialized(spark, labels_path)
+        labels, labels_path = step.select("track_uri", "component"), step_path
+        if step.where("moved").limit(1).count() == 0:
             break
+    remove_materialized(spark, member_path)
     return labels
 
 
@@ -57,20 +62,24 @@ def pagerank(entries: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     and stops once the summed absolute change over one iteration drops
     below ``tol``.
     """
+    spark = entries.sparkSession
     member = memberships(entries)
     sizes = member.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
-    shared = (member.join(sizes.where(F.col("n") >= 2), "pid")
-              .select("pid", "track_uri", "n")).checkpoint()
+    shared, shared_path = materialize(
+        member.join(sizes.where(F.col("n") >= 2), "pid").select("pid", "track_uri", "n"),
+        "pagerank-members")
     nodes = (shared.groupBy("track_uri")
              .agg(F.sum(F.col("n") - 1).cast("double").alias("W"),
-                  F.count(F.lit(1)).cast("double").alias("deg"))).checkpoint()
-    count = nodes.count()
+                  F.count(F.lit(1)).cast("double").alias("deg")))
+    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.sum("W").alias("w")).first()
+    count, total_w = stats["n"], stats["w"]
     if count == 0:
-        return nodes.select("track_uri", F.lit(0.0).alias("rank"))
-    total_w = nodes.agg(F.sum("W")).first()[0]
+        remove_materialized(spark, shared_path)
+        return spark.createDataFrame([], "track_uri string, rank double")
     base = (1.0 - damping) / count
-    ranks = nodes.select("track_uri", "W", "deg", (F.col("W") / F.lit(total_w)).alias("rank"))
-    ranks = ranks.checkpoint()
+    ranks, ranks_path = materialize(
+        nodes.select("track_uri", "W", "deg", (F.col("W") / F.lit(total_w)).alias("rank")),
+        "pagerank-ranks")
     for i in range(1, max_iterations + 1):
         contrib = ranks.select("track_uri", (F.col("rank") / F.col("W")).alias("c"))
         flows = (shared.select("pid", "track_uri").join(contrib, "track_uri")
@@ -82,11 +91,14 @@ def pagerank(entries: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                        (F.lit(base) + F.lit(damping) * (F.col("in") - F.col("deg") * F.col("rank") / F.col("W")))
                        .alias("next")))
         if i % check_every == 0 or i == max_iterations:
-            new = new.checkpoint()
+            new, new_path = materialize(new, "pagerank-ranks")
+            remove_materialized(spark, ranks_path)
+            ranks_path = new_path
             delta = new.agg(F.sum(F.abs(F.col("next") - F.col("rank")))).first()[0]
             ranks = new.select("track_uri", "W", "deg", F.col("next").alias("rank"))
             if delta < tol:
                 break
         else:
             ranks = new.select("track_uri", "W", "deg", F.col("next").alias("rank"))
+    remove_materialized(spark, shared_path)
     return ranks.select("track_uri", "rank")

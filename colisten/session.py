@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing,
 # runtime broadcast of small sides, splitting of skewed join partitions)
@@ -47,3 +47,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/colisten-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet to a fresh folder below the checkpoint root and
+    read it back: the lineage is cut and the rows survive executor loss.
+    Returns the re-read DataFrame and the folder."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_materialized(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`materialize` wrote earlier in this run."""
+    if "/colisten-" not in path or not path.startswith(checkpoint_root(spark)):
+        raise ValueError(f"not a folder written by materialize: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
