@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from colisten.operators import cleaning, exports
 from colisten.operators import library as lib
-from colisten.session import scratch_path
+from colisten.session import materialize, remove_materialized, scratch_path
 from colisten.sources import sinks, slices
 from colisten.sources import tables as tb
 
@@ -116,30 +116,40 @@ def upsert_playlists_latest(spark: SparkSession, root: str, target: str | None =
     return upsert_into_table(spark, tb.load(spark, root, "slice_playlists"), target)
 
 
-def upsert_into_table(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
+def upsert_into_table(spark: SparkSession, updates: DataFrame, target: str,
+                      buckets: int = 64) -> DataFrame:
     """Merge export rows into the playlist table stored at ``target``.
 
-    The table is a set of numbered versions ``<target>/version=N``; a merge
-    reads the newest version, upserts by pid and writes version N+1, so a
-    failed merge leaves the previous version intact.  Returns the new version.
+    The table is partitioned into ``buckets`` by a hash of the pid.  A merge
+    reads only the buckets its rows touch (the semi join on the partition
+    column prunes the others), keeps the newest version per pid, stages the
+    merged buckets below the checkpoint folder and then replaces exactly
+    those buckets.  Merging is idempotent, so a merge that stops part way is
+    completed by running it again.  Returns the whole table.
     """
-    current, version = latest_table_version(spark, target)
-    merged = exports.merge_latest(current, updates)
-    merged.write.mode("overwrite").parquet(f"{target}/version={version + 1}")
-    return spark.read.parquet(f"{target}/version={version + 1}")
-
-
-def latest_table_version(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
-    """The newest stored version of a versioned table and its number (0 if none)."""
+    fresh = exports.latest_versions(updates).withColumn(
+        "bucket", F.pmod(F.xxhash64("pid"), F.lit(buckets)).cast("int"))
+    current = read_playlist_table(spark, target, keep_bucket=True)
+    if current is None:
+        merged = fresh
+    else:
+        touched = fresh.select("bucket").distinct()
+        affected = current.join(F.broadcast(touched), "bucket", "left_semi")
+        merged = (exports.merge_latest(affected.drop("bucket"), fresh.drop("bucket"))
+                  .withColumn("bucket", F.pmod(F.xxhash64("pid"), F.lit(buckets)).cast("int")))
+    staged, staged_path = materialize(merged, "playlists-merge")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(target))
+    remove_materialized(spark, staged_path)
+    return read_playlist_table(spark, target)
+
+
+def read_playlist_table(spark: SparkSession, target: str, keep_bucket: bool = False) -> DataFrame | None:
+    """The stored playlist table, or None when nothing was merged yet."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(target)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
-        return None, 0
-    versions = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hadoop_path)
-                if s.isDirectory() and s.getPath().getName().startswith("version=")
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    if not versions:
-        return None, 0
-    newest = max(versions)
-    return spark.read.parquet(f"{target}/version={newest}"), newest
+        return None
+    table = spark.read.parquet(target)
+    return table if keep_bucket else table.select(*exports.LATEST_COLUMNS)
