@@ -31,14 +31,16 @@ def sort_by_name(df: DataFrame, name: str, uri: str) -> DataFrame:
 
 
 def pid_order(pid: str = "pid") -> list:
-    """Numeric playlist order: integer pids first by value, others after in text order."""
+    """Numeric playlist order: integer pids first by value, the others after
+    them in text order."""
     number = F.col(pid).try_cast("long")
-    return [number.isNull().asc(), number.asc(), F.col(pid).asc()]
+    return [number.isNull().asc(), number.asc(), F.when(number.isNull(), F.col(pid)).asc()]
 
 
 def sort_by_pid(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Rows by numeric pid (then ``extra`` columns) with a 1-based ``seq``."""
-    keys = pid_order() + [F.col(c).asc() for c in (extra or [])]
+    """Rows by numeric pid, then the ``extra`` columns, with a 1-based ``seq``;
+    the pid text breaks the remaining ties (``7`` and ``07``)."""
+    keys = pid_order() + [F.col(c).asc() for c in (extra or [])] + [F.col("pid").asc()]
     return with_sequence(df.orderBy(*keys), keys)
 
 
