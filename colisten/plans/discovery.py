@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colisten.operators import graph, itemsets, popularity
+from colisten.operators import graph, itemsets, lsh, popularity
 from colisten.sources import tables as tb
 
 
@@ -46,3 +46,8 @@ def track_cooccurrence_components(spark: SparkSession, root: str) -> DataFrame:
 
 def track_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return graph.pagerank(tb.valid_entries(spark, root))
+
+
+def approx_similar_tracks_minhash(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Near-duplicate track links found by MinHash LSH and verified exactly."""
+    return lsh.similar_tracks(tb.valid_entries(spark, root), threshold)

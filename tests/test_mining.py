@@ -137,3 +137,46 @@ def test_sketches_within_tolerance(spark, small):
     for r in popularity.approx_length_quantiles(entries).collect():
         ranks = [i + 1 for i, v in enumerate(lengths) if v == r["length"]]
         assert ranks and any(abs(k - r["q"] * total) <= 0.01 * total + 1 for k in ranks)
+
+
+def test_lsh_links_are_exact_and_join_identical_sets(spark, small):
+    from colisten.operators import lsh
+
+    entries, _, rows = small
+    sets = collections.defaultdict(set)
+    for pid, track in rows:
+        sets[track].add(pid)
+    links = lsh.similar_tracks(entries, threshold=0.5).collect()
+    for r in links:
+        a, b = sets[r["track_a"]], sets[r["track_b"]]
+        assert r["track_a"] < r["track_b"]
+        assert r["shared"] == len(a & b)
+        assert r["jaccard"] == pytest.approx(len(a & b) / len(a | b))
+        assert r["jaccard"] >= 0.5
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for r in links:
+        ra, rb = find(r["track_a"]), find(r["track_b"])
+        if ra != rb:
+            parent[ra] = rb
+    by_set = collections.defaultdict(list)
+    for track, pids in sets.items():
+        by_set[frozenset(pids)].append(track)
+    for group in by_set.values():
+        assert len({find(t) for t in group}) == 1
+
+
+def test_lsh_on_made_up_tracks(spark):
+    from colisten.operators import lsh
+
+    # Made-up memberships: x and y share all playlists, z shares one of four.
+    rows = [(str(p), t, 0) for p in range(1, 5) for t in ("x", "y")] + [("1", "z", 0), ("9", "z", 0)]
+    entries = spark.createDataFrame(rows, "pid string, track_uri string, pos int")
+    got = [(r["track_a"], r["track_b"], r["jaccard"]) for r in lsh.similar_tracks(entries).collect()]
+    assert got == [("x", "y", 1.0)]
