@@ -20,6 +20,7 @@ MODULES = [artists, similarity, quality, discovery, library, runstats]
 
 
 def find_job(name: str):
+    """The job of that name in one of the plan modules."""
     for module in MODULES:
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
@@ -28,6 +29,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="colisten", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("root")

@@ -9,42 +9,52 @@ from colisten.sources import tables as tb
 
 
 def track_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Per track: entry rows and distinct playlists that list it."""
     return popularity.track_popularity(tb.valid_entries(spark, root))
 
 
 def top_tracks_by_playlists(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` tracks found in the most distinct playlists, ranked."""
     return popularity.top_tracks_by_playlists(tb.valid_entries(spark, root), k)
 
 
 def playlist_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How many playlists have each number of entries."""
     return popularity.playlist_length_distribution(tb.valid_entries(spark, root))
 
 
 def approx_track_reach(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct playlists per track."""
     return popularity.approx_track_reach(tb.valid_entries(spark, root))
 
 
 def approx_playlist_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of playlist length."""
     return popularity.approx_length_quantiles(tb.valid_entries(spark, root))
 
 
 def frequent_track_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Unordered track pairs shared by at least half a percent of playlists."""
     return itemsets.frequent_track_pairs(tb.valid_entries(spark, root))
 
 
 def frequent_track_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Track sets in at least five percent of playlists, and in at least 50."""
     return itemsets.frequent_track_sets(tb.valid_entries(spark, root))
 
 
 def association_rules_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Rules 'playlists with these tracks also hold that track' with confidence and lift."""
     return itemsets.association_rules(tb.valid_entries(spark, root))
 
 
 def track_cooccurrence_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the co-occurrence graph, labelled by the smallest track."""
     return graph.connected_components(tb.valid_entries(spark, root))
 
 
 def track_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of tracks on the co-occurrence graph weighted by shared playlists."""
     return graph.pagerank(tb.valid_entries(spark, root))
 
 

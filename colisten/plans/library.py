@@ -26,26 +26,32 @@ def slice_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_slices(spark: SparkSession, root: str) -> DataFrame:
+    """The stored export rows in the read form of the slice reader."""
     return slice_table(spark, root)
 
 
 def extract_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """One playlists row per export row, empty playlists included."""
     return lib.extract_playlists(slice_table(spark, root))
 
 
 def extract_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The six track attributes of every track element, unchanged."""
     return lib.extract_tracks(slice_table(spark, root))
 
 
 def extract_artists(spark: SparkSession, root: str) -> DataFrame:
+    """The artist URI and name of every track element, unchanged."""
     return lib.extract_artists(slice_table(spark, root))
 
 
 def extract_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Membership rows with the 0-based array index as position."""
     return lib.extract_entries(slice_table(spark, root))
 
 
 def fill_track_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Track attributes with defaults for missing optional fields."""
     return lib.fill_track_defaults(lib.extract_tracks(slice_table(spark, root)))
 
 
@@ -55,6 +61,7 @@ def normalize_library(spark: SparkSession, root: str, lenient: bool = False) ->
 
 
 def normalize_library_lenient(spark: SparkSession, root: str) -> DataFrame:
+    """The four lenient tables as ``table_name, f1..f6`` rows."""
     return normalize_library(spark, root, lenient=True)
 
 
@@ -97,14 +104,17 @@ def normalize_library_files(spark: SparkSession, slices_path: str, out: str,
 
 
 def slice_file_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per slice file: playlists, entries, empty playlists and the pid range."""
     return exports.slice_file_stats(tb.load(spark, root, "slice_playlists"))
 
 
 def slice_pos_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Track elements whose own ``pos`` differs from their array index."""
     return exports.slice_pos_mismatches(tb.load(spark, root, "slice_playlists"))
 
 
 def duplicate_slice_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Pids exported in two or more rows, with files and distinct versions."""
     return exports.duplicate_playlists(tb.load(spark, root, "slice_playlists"))
 
 

@@ -18,35 +18,42 @@ DEFAULT_ARTIST = "catalog:artist:KPxBJPOVeII8pVeIrpc650"
 
 
 def playlists_containing(spark: SparkSession, root: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
+    """Distinct playlists holding the anchor track."""
     return ops.playlists_containing(tb.valid_entries(spark, root), anchor)
 
 
 def co_entries_inner(spark: SparkSession, root: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
+    """Other entries of the anchor's playlists, once per anchor row."""
     return ops.co_entries(tb.valid_entries(spark, root), anchor, how="inner")
 
 
 def co_entries_semi(spark: SparkSession, root: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
+    """Other entries of the anchor's playlists, each once."""
     return ops.co_entries(tb.valid_entries(spark, root), anchor, how="semi")
 
 
 def anchor_cooccurrence_scores(spark: SparkSession, root: str,
                                anchor: str = DEFAULT_ANCHOR) -> DataFrame:
+    """All three co-occurrence scores of every partner of the anchor."""
     return ops.anchor_scores(tb.valid_entries(spark, root), anchor)
 
 
 def most_similar_track(spark: SparkSession, root: str, anchor: str = DEFAULT_ANCHOR,
                        count: str = "playlists") -> DataFrame:
+    """The anchor's best partner under ``count`` with both names."""
     return ops.most_similar_track(tb.valid_entries(spark, root), tb.valid_tracks(spark, root),
                                   anchor, count)
 
 
 def most_similar_track_pairs(spark: SparkSession, root: str,
                              anchor: str = DEFAULT_ANCHOR) -> DataFrame:
+    """The anchor's best partner by the product of repeat counts."""
     return most_similar_track(spark, root, anchor, "pairs")
 
 
 def most_similar_track_entries(spark: SparkSession, root: str,
                                anchor: str = DEFAULT_ANCHOR) -> DataFrame:
+    """The anchor's best partner by the partner's repeat count."""
     return most_similar_track(spark, root, anchor, "entries")
 
 
@@ -72,14 +79,17 @@ def most_similar_track_csv(spark: SparkSession, entries_csv: str, tracks_csv: st
 
 def top_similar_tracks(spark: SparkSession, root: str, anchor: str = DEFAULT_ANCHOR,
                        k: int = 10) -> DataFrame:
+    """The ``k`` tracks sharing the most distinct playlists with the anchor."""
     return ops.top_similar_tracks(tb.valid_entries(spark, root), anchor, k)
 
 
 def track_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every ordered pair of a playlist's entry rows with different tracks."""
     return ops.track_pairs(tb.valid_entries(spark, root))
 
 
 def pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The product-of-repeats score of every ordered pair of tracks."""
     return ops.pair_counts(tb.valid_entries(spark, root), "pairs")
 
 

@@ -19,16 +19,20 @@ def flat_fields(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 
 def valid_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Stored playlists fields after the row rules."""
     return flat.clean_playlists(flat_fields(spark, root, "playlists"))
 
 
 def valid_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Stored tracks fields after the row rules."""
     return flat.clean_tracks(flat_fields(spark, root, "tracks"))
 
 
 def valid_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Stored artists fields after the row rules."""
     return flat.clean_artists(flat_fields(spark, root, "artists"))
 
 
 def valid_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Stored entry fields after the row rules."""
     return flat.clean_entries(flat_fields(spark, root, "entries"))
