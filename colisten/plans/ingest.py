@@ -49,7 +49,7 @@ def ingest_file(spark: SparkSession, source: str, name: str, work: str) -> None:
     """Stage one slice file's four tables, then record it as done."""
     fs, hsource = _fs(spark, source)
     path = fs.makeQualified(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hsource, name)).toString()
-    rows = slices.read_slices(spark, path).persist()
+    rows = slices.read_slices(spark, slices.literal_path(path)).persist()
     tables = lib.library_tables(rows, lenient=False)
     for table in TABLES:
         (tables[table].withColumn("slice_file", F.lit(name)).write.mode("overwrite")

@@ -27,3 +27,17 @@ def test_restarts_give_the_full_library(spark, scratch):
     expected = sorted(tuple(r) for r in lib.as_rows(lib.library_tables(slices.read_slices(spark, src))).collect())
     assert merged == expected
     assert os.path.isdir(os.path.join(out, "entries.csv"))
+
+
+def test_file_names_with_glob_characters(spark, scratch):
+    src, work, out = (os.path.join(scratch, n) for n in ("src", "work", "out"))
+    os.makedirs(src)
+    write_slice(src, "mix [live] {1}.json", PLAYLISTS[:2])
+    write_slice(src, "plain.json", PLAYLISTS[2:])
+    assert ingest.ingest_new_files(spark, src, work) == ["mix [live] {1}.json", "plain.json"]
+    sizes = {}
+    for r in ingest.merge_parts(spark, work, out).collect():
+        sizes[r["table_name"]] = sizes.get(r["table_name"], 0) + 1
+    assert sizes == {"playlists": 6, "tracks": 5, "artists": 3, "entries": 15}
+    capped = slices.read_slices(spark, src, max_files=1).select("slice_file").distinct().collect()
+    assert [r["slice_file"] for r in capped] == ["mix [live] {1}.json"]

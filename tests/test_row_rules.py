@@ -114,3 +114,13 @@ def test_reader_matches_stored_fields(spark, data_dir):
     assert direct.count() > 0
     assert set(direct.columns) == set(TRACK_FIELDS)
     assert direct.where("duration_ms IS NULL").count() == 0
+
+
+def test_stray_quote_and_leading_zeros_stay_text(spark, scratch):
+    path = os.path.join(scratch, "tracks.csv")
+    with open(path, "w") as fh:
+        fh.write('t10,12" Mix,1000,a2,b2,Alb\nt11,Zero,007,a2,b2,007\n')
+    rows = sorted(tuple(r) for r in flat.read_tracks_csv(spark, path).collect())
+    assert rows == [("t10", '12" Mix', 1000, "a2", "b2", "Alb"), ("t11", "Zero", 7, "a2", "b2", "007")]
+    parts = flat.read_csv_parts(spark, path, TRACK_FIELDS).collect()
+    assert parts[1]["duration_ms"] == "007"
