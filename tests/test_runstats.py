@@ -76,3 +76,23 @@ def test_non_json_line_fails(spark):
     bad = spark.createDataFrame([("app", 1, "not json")], "log string, line_no bigint, line string")
     with pytest.raises(Exception):
         ops.run_statistics(eventlogs.event_lines_table(bad)).collect()
+
+
+def test_line_order_survives_split_files(spark, scratch):
+    # Job 7 starts twice (made-up lines); the later start must win even when
+    # the file is read in many small splits.
+    lines = [{"Event": "SparkListenerJobStart", "Job ID": 7, "Submission Time": 10, "pad": "x" * 200}]
+    lines += [{"Event": "SparkListenerTaskEnd", "Stage ID": 0, "pad": "y" * 200} for _ in range(40)]
+    lines += [{"Event": "SparkListenerJobStart", "Job ID": 7, "Submission Time": 40},
+              {"Event": "SparkListenerJobEnd", "Job ID": 7, "Completion Time": 90}]
+    with open(os.path.join(scratch, "app-9"), "w") as fh:
+        fh.write("\n".join(json.dumps(line) for line in lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        events = eventlogs.read_event_logs(spark, scratch)
+        assert events.rdd.getNumPartitions() > 1
+        rows = [tuple(r) for r in ops.run_statistics(events).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert rows == [("app-9", 50, 1, 0.0, 40)]
