@@ -114,3 +114,24 @@ def open_single_csv(folder):
     assert len(parts) == 1
     with open(os.path.join(folder, parts[0]), encoding="utf-8") as fh:
         return fh.read().splitlines()
+
+
+def test_json_to_csv_to_average(spark, scratch):
+    import glob as globmod
+
+    from colisten.plans import artists as artist_jobs
+
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    write_slice(src, "s.json")
+    out = os.path.join(scratch, "library")
+    jobs.normalize_library_files(spark, src, out)
+
+    def part(name):
+        return globmod.glob(os.path.join(out, f"{name}.csv", "part-*.csv"))
+
+    result = artist_jobs.avg_tracks_per_artist_csv(
+        spark, part("entries"), part("tracks"), part("artists"), os.path.join(scratch, "avg"))
+    assert result.first()["result"] == pytest.approx(29 / 15)
+    written = [p for p in os.listdir(os.path.join(scratch, "avg")) if p.startswith("part-")]
+    assert len(written) == 1
