@@ -49,15 +49,19 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per pid: the greatest ``modified_at`` wins, ties to the
     smallest ``slice_file``.
 
-    Expressed as a ``min`` over a struct whose first field is the negated
-    time, so partial aggregation keeps one candidate per pid per task
+    Expressed as a ``min`` over a struct whose first field orders the
+    newest version first, so partial aggregation keeps one candidate per pid per task
     before the shuffle, however many versions one pid has.
     """
     shaped = rows.select("pid", "name", "num_followers", "modified_at", "slice_file",
                          (F.col("num_tracks") if "num_tracks" in rows.columns
                           else F.size("tracks").cast("int")).alias("num_tracks"))
+    # Microseconds from the modification time up to a far future point: the
+    # newest version has the smallest value.  Computed on the column's own
+    # type, so no time-zone conversion can merge or reorder two versions.
+    until_end = F.expr("timestampdiff(MICROSECOND, modified_at, TIMESTAMP_NTZ'9999-12-31 00:00:00')")
     best = shaped.groupBy("pid").agg(F.min(F.struct(
-        (-F.unix_micros(F.col("modified_at").cast("timestamp"))).alias("neg_time"),
+        until_end.alias("age"),
         F.col("slice_file"), F.col("name"), F.col("num_followers"), F.col("modified_at"),
         F.col("num_tracks"))).alias("w"))
     return best.select(F.col("pid").cast("long").alias("pid"), "w.name", "w.num_followers",
