@@ -87,3 +87,23 @@ def test_top_similar_tracks_ranks(spark):
     entries, _, _ = library(spark)
     rows = [tuple(r) for r in ops.top_similar_tracks(entries, "t1", 2).collect()]
     assert rows == [(1, "t4", 2), (2, "t2", 1)]
+
+
+def test_csv_job_with_unknown_anchor_writes_an_empty_result(spark, scratch):
+    import os
+
+    from colisten.plans import similarity as jobs
+
+    entries_csv = os.path.join(scratch, "entries.csv")
+    tracks_csv = os.path.join(scratch, "tracks.csv")
+    with open(entries_csv, "w") as fh:
+        fh.write("1,t1,0\n1,t2,1\n")
+    with open(tracks_csv, "w") as fh:
+        fh.write("t1,One,100,a1,b1,First\nt2,Two,200,a1,b1,First\n")
+    out, text = os.path.join(scratch, "out"), os.path.join(scratch, "text")
+    assert jobs.most_similar_track_csv(spark, entries_csv, tracks_csv, out, anchor="nope",
+                                       text_out=text).count() == 0
+    rows = jobs.most_similar_track_csv(spark, entries_csv, tracks_csv, out, anchor="t1",
+                                       count="pairs", text_out=text).collect()
+    assert [tuple(r) for r in rows] == [("t1", "One", "t2", "Two", 1)]
+    assert [r["value"] for r in spark.read.text(text).collect()] == ["(t1,One,t2,Two,1)"]
