@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colisten.operators import graph, itemsets, lsh, popularity
+from colisten.operators import embeddings, graph, itemsets, lsh, popularity
 from colisten.sources import tables as tb
 
 
@@ -61,3 +61,8 @@ def track_pagerank(spark: SparkSession, root: str) -> DataFrame:
 def approx_similar_tracks_minhash(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     """Near-duplicate track links found by MinHash LSH and verified exactly."""
     return lsh.similar_tracks(tb.valid_entries(spark, root), threshold)
+
+
+def track_embeddings(spark: SparkSession, root: str, dim: int = 16) -> DataFrame:
+    """A vector per track learned from the tracks near it in playlist order."""
+    return embeddings.track_embeddings(tb.valid_entries(spark, root), dim=dim)
