@@ -74,3 +74,23 @@ def test_sample_keeps_whole_playlists(spark):
     full = {pid: len(t) for pid, _, _, t in PLAYLISTS}
     for pid in kept:
         assert sum(1 for r in sample if r["pid"] == pid) == full[pid]
+
+
+def test_sampled_average_is_the_average_of_the_sample(spark, data_dir):
+    import os
+
+    from colisten.sources import tables as tb
+
+    root = os.path.join(data_dir, "sf0.01")
+    entries, tracks, artists = (tb.valid_entries(spark, root), tb.valid_tracks(spark, root),
+                                tb.valid_artists(spark, root))
+    row = ops.sampled_avg_tracks_per_artist(entries, tracks, artists, fraction=0.5).first()
+    kept = {r["pid"] for r in ops.sample_playlists(entries, 0.5).select("pid").distinct().collect()}
+    sample = entries.where(entries["pid"].isin(sorted(kept)))
+    exact = ops.avg_tracks_per_artist(sample, tracks, artists).first()["result"]
+    assert row["result"] == pytest.approx(exact)
+    matched = ops.playlist_tracks_per_artist(ops.artist_track_counts(sample, tracks, artists)).count()
+    assert row["sampled_playlists"] == matched
+    full = ops.avg_tracks_per_artist(entries, tracks, artists).first()["result"]
+    assert 0.4 * len({r["pid"] for r in entries.select("pid").distinct().collect()}) < len(kept)
+    assert abs(row["result"] - full) / full < 0.2
