@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colisten.operators import embeddings, graph, itemsets, lsh, popularity
+from colisten.operators import embeddings, graph, itemsets, lsh, popularity, recommend
 from colisten.sources import tables as tb
 
 
@@ -66,3 +66,8 @@ def approx_similar_tracks_minhash(spark: SparkSession, root: str, threshold: flo
 def track_embeddings(spark: SparkSession, root: str, dim: int = 16) -> DataFrame:
     """A vector per track learned from the tracks near it in playlist order."""
     return embeddings.track_embeddings(tb.valid_entries(spark, root), dim=dim)
+
+
+def recommend_playlist_continuation(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` new tracks per playlist from its tracks' most similar tracks."""
+    return recommend.recommend(tb.valid_entries(spark, root), k)
