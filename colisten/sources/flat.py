@@ -108,14 +108,15 @@ def clean_entries(fields: DataFrame) -> DataFrame:
 
 # CSV options that keep each field exactly as written: blanks around values
 # survive, quoted fields unquote (a doubled quote is a literal quote), and a
-# quoted empty field reads as ''.  The null marker is a character that never
-# occurs in text, so only an unquoted empty field or a short line yields NULL.
+# quoted empty field reads as ''.  The null marker is a string no field holds
+# (control characters around a name), so only an unquoted empty field or a
+# short line yields NULL.
 CSV_READ_OPTIONS = {
     "header": "false",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\u0000",
+    "nullValue": "\u0000\u0001colisten-null\u0001\u0000",
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -124,3 +124,12 @@ def test_stray_quote_and_leading_zeros_stay_text(spark, scratch):
     assert rows == [("t10", '12" Mix', 1000, "a2", "b2", "Alb"), ("t11", "Zero", 7, "a2", "b2", "007")]
     parts = flat.read_csv_parts(spark, path, TRACK_FIELDS).collect()
     assert parts[1]["duration_ms"] == "007"
+
+
+def test_control_character_fields(spark, scratch):
+    # A made-up artists line whose name is a single NUL character.
+    path = os.path.join(scratch, "artists.csv")
+    with open(path, "w") as fh:
+        fh.write("a1,\x00\na2,\x01Bo\x02\n")
+    rows = sorted(tuple(r) for r in flat.read_artists_csv(spark, path).collect())
+    assert rows == [("a1", ""), ("a2", "Bo")]
