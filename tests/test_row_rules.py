@@ -133,3 +133,22 @@ def test_control_character_fields(spark, scratch):
         fh.write("a1,\x00\na2,\x01Bo\x02\n")
     rows = sorted(tuple(r) for r in flat.read_artists_csv(spark, path).collect())
     assert rows == [("a1", ""), ("a2", "Bo")]
+
+
+def test_quarantine_splits_csv_tables(spark, scratch):
+    from colisten.plans import quality
+
+    # Made-up lines: two good entries, a short one, a bad position and the header.
+    entries = os.path.join(scratch, "entries.csv")
+    with open(entries, "w") as fh:
+        fh.write("pid,trackUri,pos\n1,t1,0\n1,t2,1\n2,t3\n2,t4,x\n")
+    artists = os.path.join(scratch, "artists.csv")
+    with open(artists, "w") as fh:
+        fh.write("a1,Ann\na2,\n")
+    out = os.path.join(scratch, "out")
+    rejected = quality.quarantine_flat_csv(spark, {"entries": entries, "artists": artists}, out)
+    got = sorted((r["table_name"], r["f1"], r["reason"]) for r in rejected.collect())
+    assert got == [("artists", "a2", "short"), ("entries", "2", "bad_int"), ("entries", "2", "short"),
+                   ("entries", "pid", "bad_int")]
+    clean = spark.read.schema("pid string, track_uri string, pos int").csv(os.path.join(out, "entries"))
+    assert sorted(tuple(r) for r in clean.collect()) == [("1", "t1", 0), ("1", "t2", 1)]
