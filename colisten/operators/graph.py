@@ -5,10 +5,8 @@ links costs the square of every playlist's length, so both algorithms here
 work on the bipartite playlist-track membership instead, which has one edge
 per distinct (playlist, track) and carries exactly the same information:
 
-* connected components: a playlist's label is the smallest label of its
-  tracks and a track's label the smallest label of its playlists; both
-  steps are aggregations with map-side combining, repeated until no label
-  changes;
+* connected components: each track is linked to its playlist's smallest
+  track, and the links are contracted into stars;
 * PageRank with co-occurrence weights ``w(a, b)`` (distinct playlists
   holding both): the flow into ``t`` is
   ``sum over playlists p holding t of (S_p - c(t))`` with
@@ -25,30 +23,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colisten.operators import components
 from colisten.operators.itemsets import memberships
 from colisten.session import materialize, remove_materialized
 
 
-def connected_components(entries: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """``(track_uri, component)``: the smallest track URI reachable from each track."""
+def connected_components(entries: DataFrame) -> DataFrame:
+    """``(track_uri, component)``: the smallest track URI reachable from each track.
+
+    Linking every track of a playlist to the playlist's smallest track joins
+    the same tracks as linking all of its pairs.
+    """
     spark = entries.sparkSession
     member, member_path = materialize(memberships(entries), "components-members")
-    labels, labels_path = materialize(
-        member.select("track_uri").distinct().select(
-            "track_uri", F.col("track_uri").alias("component")), "components-labels")
-    for _ in range(max_iterations):
-        per_playlist = (member.join(labels, "track_uri")
-                        .groupBy("pid").agg(F.min("component").alias("component")))
-        updated = (member.join(per_playlist, "pid")
-                   .groupBy("track_uri").agg(F.min("component").alias("new")))
-        step = (labels.join(updated, "track_uri", "left")
-                .select("track_uri", F.least("component", F.coalesce("new", "component")).alias("component"),
-                        (F.coalesce("new", "component") < F.col("component")).alias("moved")))
-        step, step_path = materialize(step, "components-labels")
-        remove_materialized(spark, labels_path)
-        labels, labels_path = step.select("track_uri", "component"), step_path
-        if step.where("moved").limit(1).count() == 0:
-            break
+    smallest = member.groupBy("pid").agg(F.min("track_uri").alias("first_track"))
+    groups = components.connected_components(member.join(smallest, "pid"), "track_uri", "first_track")
+    labels, _ = materialize(
+        member.select("track_uri").distinct()
+        .join(groups.withColumnRenamed("node", "track_uri"), "track_uri", "left")
+        .select("track_uri", F.coalesce("component", "track_uri").alias("component")),
+        "components-labels")
     remove_materialized(spark, member_path)
     return labels
 
