@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colisten.llm import simhash
+from colisten.llm import decontamination, line_dedup, packing, quality_rules, simhash
 from colisten.sources.tables import load
 
 
@@ -13,3 +15,38 @@ def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate group."""
     groups = simhash.near_duplicates(load(spark, root, "documents"), shingle_words=3, max_distance=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's rule measurements, and whether it is kept."""
+    rows = quality_rules.ledger(load(spark, root, "documents"))
+    base, failed = quality_rules.rejected("base-1"), quality_rules.rejected("corpus-1")
+    return rows.select("doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols",
+                       "measures.n_dup_lines", "measures.n_repeat_words", base.alias("base_failed"),
+                       (~(base | failed)).alias("kept"), F.col("failed").alias("failed_rules"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document lies inside a passage of a benchmark item."""
+    found = decontamination.find_items(load(spark, root, "documents"), load(spark, root, "benchmark"))
+    return found.select("doc.doc_id", "found.n_words", "found.n_hit",
+                        F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "found.items"), 256).alias("items_sha256"),
+                        (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def packed_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's pieces lie in training sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; it defaults to the folder
+    that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(load(spark, root, "documents"), tokenizer, capacity=2048)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's text without the lines an earlier document already has."""
+    edited = line_dedup.remove_shared_lines(load(spark, root, "documents"))
+    return edited.select("doc.doc_id", "text", "n_removed")
