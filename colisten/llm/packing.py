@@ -5,13 +5,13 @@ Full pieces are sequences of their own.  The rest is dealt into groups of
 bounded size, each packed by best-fit decreasing.  Dual feasible functions
 give a lower bound on the sequences that a group needs:
 
-* a group that meets its bound is certified and done, except for its emptiest
-  sequence, which may still be shared with other groups;
+* a group that meets its bound is certified and done, except for the emptiest
+  eighth of its sequences, which other groups may still help to fill;
 * a group with a gap gives back the pieces of every sequence that isn't full.
 
 What was given back is exchanged: it is dealt into new groups and packed
-again.  After ``exchanges`` rounds, only the emptiest sequences move on, until
-they fit into one group.
+again.  After ``exchanges`` rounds, only the emptiest eighth moves on, until
+what is left fits into one group.
 """
 
 from __future__ import annotations
@@ -153,7 +153,8 @@ def _pack_group(capacity: int, exchange: bool, last: bool):
             if exchange and len(free) > lower_bound(lengths, capacity):
                 back = free > 0
             else:
-                back[free.argmax()] = free.max() > 0
+                emptiest = np.argsort(-free, kind="stable")[:1 + len(free) // 8]
+                back[emptiest] = free[emptiest] > 0
         return pd.DataFrame({"key": group["key"], "length": lengths, "part": group["part"],
                              "sequence": sequence, "offset": offset, "back": back[sequence]})
     return pack
