@@ -20,9 +20,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 from xxhash import xxh64_intdigest
 
+from colisten.llm.text_edits import cut_parts, document_key
 from colisten.session import materialize
 
 MIN_BLOCK_CHARS = 100
@@ -93,19 +93,8 @@ def common_lines(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, min_block_char
             for j in block.tolist()]
 
 
-@F.pandas_udf(StringType())
-def _without_lines(texts: pd.Series, numbers: pd.Series) -> pd.Series:
-    def cut(text, gone):
-        if text is None or gone is None:
-            return text
-        gone = set(gone.tolist())
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-
-    return pd.Series([cut(t, n) for t, n in zip(texts, numbers)], dtype="object")
-
-
 def shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
-    """``(id, text_hash, gone)``: line numbers to delete, for documents that have any."""
+    """``(doc, gone)``: line numbers to delete, for documents that have any."""
     @F.pandas_udf("lines array<long>, sizes array<long>, runs array<long>")
     def read(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([line_runs(t, min_block_chars) for t in texts], columns=["lines", "sizes", "runs"])
@@ -114,9 +103,7 @@ def shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> Dat
     def align(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
         return pd.Series([common_lines(*x, min_block_chars) for x in zip(a, b, sizes)])
 
-    # Ids order the documents; the text hash tells rows apart that share one.
-    keyed = docs.select(F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash")).alias("doc"),
-                        read("text").alias("r"))
+    keyed = docs.select(document_key().alias("doc"), read("text").alias("r"))
     read_docs, _ = materialize(keyed.select("doc", "r.*"), "lines")
     held = read_docs.select("doc", F.explode("runs").alias("run"))
     first = (held.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
@@ -124,10 +111,9 @@ def shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> Dat
     links = held.join(first, "run").where(F.col("doc") > F.col("first")).select("doc", "first").distinct()
     one_each = read_docs.dropDuplicates(["doc"])
     earlier = one_each.select(F.col("doc").alias("first"), F.col("lines").alias("earlier_lines"))
-    gone = (links.join(earlier, "first").join(one_each.select("doc", "lines", "sizes"), "doc")
+    return (links.join(earlier, "first").join(one_each.select("doc", "lines", "sizes"), "doc")
             .select("doc", F.explode(align("earlier_lines", "lines", "sizes")).alias("line"))
             .groupBy("doc").agg(F.collect_set("line").alias("gone")))
-    return gone.select("doc.id", "doc.text_hash", "gone")
 
 
 def remove_shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
@@ -138,11 +124,7 @@ def remove_shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
     Null and empty texts stay as they are.
     """
     gone, _ = materialize(shared_lines(docs, min_block_chars), "shared-lines")
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
-    joined = rows.join(gone, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("text_hash")), "left")
-    edited = _without_lines(F.when(F.col("gone").isNotNull(), F.col("doc.text")), "gone")
-    return joined.select("doc", F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(edited).alias("text"),
-                         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
+    return cut_parts(docs, gone, lambda text: text.split("\n"), "\n")
 
 
 def keep_new_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:

@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colisten.llm import decontamination, line_dedup, packing, quality_rules, simhash
+from colisten.llm import (decontamination, line_dedup, packing, quality_classifier, quality_rules, sentence_dedup,
+                          simhash, toxicity, url_reputation)
 from colisten.sources.tables import load
 
+URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+             ("net/es/", "block"), ("net/fr/", "block"))
+
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate group."""
@@ -50,3 +54,26 @@ def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document's text without the lines an earlier document already has."""
     edited = line_dedup.remove_shared_lines(load(spark, root, "documents"))
     return edited.select("doc.doc_id", "text", "n_removed")
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's text without passages that an earlier place already has."""
+    edited = sentence_dedup.remove_repeated_sentences(load(spark, root, "documents"))
+    return edited.select("doc.doc_id", "text", "n_removed")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page's url, by rule or by its host's reputation."""
+    return url_reputation.judge_urls(load(spark, root, "pages"), URL_RULES)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality score; 0.3 and more counts as good."""
+    scored = quality_classifier.score_quality(load(spark, root, "documents"), load(spark, root, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity score; 0.5 and more counts as toxic."""
+    scored = toxicity.score_toxicity(load(spark, root, "documents"), load(spark, root, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
