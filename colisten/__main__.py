@@ -12,6 +12,7 @@ folder holding the stored tables.  The result is written as Parquet to
 from __future__ import annotations
 
 import argparse
+from typing import get_type_hints
 
 from colisten.plans import artists, discovery, library, quality, runstats, similarity
 from colisten.session import build_session
@@ -28,6 +29,21 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def typed_params(job, given: list[str]) -> dict[str, object]:
+    """``KEY=VALUE`` texts as the types that the job's signature names."""
+    expected = get_type_hints(job)
+    typed: dict[str, object] = {}
+    for key, value in (p.split("=", 1) for p in given):
+        kind = expected.get(key, str)
+        if kind is bool:
+            if value.lower() not in ("true", "false"):
+                raise SystemExit(f"{key} must be true or false")
+            typed[key] = value.lower() == "true"
+        else:
+            typed[key] = kind(value) if kind in (int, float) else value
+    return typed
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="colisten", description=__doc__.splitlines()[0])
@@ -37,9 +53,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", action="store_true")
     args = parser.parse_args(argv)
-    params = dict(p.split("=", 1) for p in args.param)
-    spark = build_session()
-    result = find_job(args.job)(spark, args.root, **params)
+    job = find_job(args.job)
+    params = typed_params(job, args.param)
+    result = job(build_session(), args.root, **params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show or not args.out:

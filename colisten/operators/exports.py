@@ -56,10 +56,10 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     shaped = rows.select("pid", "name", "num_followers", "modified_at", "slice_file",
                          (F.col("num_tracks") if "num_tracks" in rows.columns
                           else F.size("tracks").cast("int")).alias("num_tracks"))
-    # Microseconds from the modification time up to a far future point: the
-    # newest version has the smallest value.  Computed on the column's own
-    # type, so no time-zone conversion can merge or reorder two versions.
-    until_end = F.expr("timestampdiff(MICROSECOND, modified_at, TIMESTAMP_NTZ'9999-12-31 00:00:00')")
+    # The interval from the modification time up to a far future point: the
+    # newest version has the smallest one.  Plain subtraction knows no time
+    # zone, so a clock change can't merge or reorder two versions.
+    until_end = F.expr("TIMESTAMP_NTZ'9999-12-31 00:00:00' - modified_at")
     best = shaped.groupBy("pid").agg(F.min(F.struct(
         until_end.alias("age"),
         F.col("slice_file"), F.col("name"), F.col("num_followers"), F.col("modified_at"),

@@ -48,13 +48,14 @@ def connected_components(entries: DataFrame) -> DataFrame:
 
 
 def pagerank(entries: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iterations: int = 300, check_every: int = 5) -> DataFrame:
+             max_iterations: int = 300) -> DataFrame:
     """``(track_uri, rank)`` on the weighted co-occurrence graph; ranks sum to 1.
 
     Nodes are the tracks that share a playlist with another track.  The
     iteration starts from the walk's stationary distribution ``W / sum W``
     and stops once the summed absolute change over one iteration drops
-    below ``tol``.
+    below ``tol``; ranks that have not settled after ``max_iterations`` are an
+    error.
     """
     spark = entries.sparkSession
     member = memberships(entries)
@@ -74,7 +75,7 @@ def pagerank(entries: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ranks, ranks_path = materialize(
         nodes.select("track_uri", "W", "deg", (F.col("W") / F.lit(total_w)).alias("rank")),
         "pagerank-ranks")
-    for i in range(1, max_iterations + 1):
+    for _ in range(max_iterations):
         contrib = ranks.select("track_uri", (F.col("rank") / F.col("W")).alias("c"))
         flows = (shared.select("pid", "track_uri").join(contrib, "track_uri")
                  .groupBy("pid").agg(F.sum("c").alias("S")))
@@ -84,15 +85,14 @@ def pagerank(entries: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                .select("track_uri", "W", "deg", "rank",
                        (F.lit(base) + F.lit(damping) * (F.col("in") - F.col("deg") * F.col("rank") / F.col("W")))
                        .alias("next")))
-        if i % check_every == 0 or i == max_iterations:
-            new, new_path = materialize(new, "pagerank-ranks")
-            remove_materialized(spark, ranks_path)
-            ranks_path = new_path
-            delta = new.agg(F.sum(F.abs(F.col("next") - F.col("rank")))).first()[0]
-            ranks = new.select("track_uri", "W", "deg", F.col("next").alias("rank"))
-            if delta < tol:
-                break
-        else:
-            ranks = new.select("track_uri", "W", "deg", F.col("next").alias("rank"))
+        new, new_path = materialize(new, "pagerank-ranks")
+        remove_materialized(spark, ranks_path)
+        ranks_path = new_path
+        delta = new.agg(F.sum(F.abs(F.col("next") - F.col("rank")))).first()[0]
+        ranks = new.select("track_uri", "W", "deg", F.col("next").alias("rank"))
+        if delta < tol:
+            break
+    else:
+        raise RuntimeError(f"ranks still move by {delta} after {max_iterations} rounds")
     remove_materialized(spark, shared_path)
     return ranks.select("track_uri", "rank")

@@ -38,14 +38,15 @@ def playlist_length_distribution(entries: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("playlists")))
 
 
-def approx_track_reach(entries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct playlists per track by HyperLogLog++ sketches.
+def approx_track_reach(entries: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct playlists per track by HyperLogLog sketches.
 
-    Each task keeps a fixed-size sketch per track and sketches merge in the
-    shuffle, so the cost does not grow with a track's reach.
+    A sketch holds a few values for a track in few playlists and never more
+    than ``2 ** log2_buckets``; sketches merge in the shuffle, so the cost does
+    not grow with a track's reach.
     """
     return (entries.groupBy("track_uri")
-            .agg(F.approx_count_distinct("pid", rsd).cast("double").alias("playlists_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("pid", F.lit(log2_buckets))).cast("double").alias("playlists_est")))
 
 
 def approx_length_quantiles(entries: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99),

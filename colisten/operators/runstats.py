@@ -63,10 +63,37 @@ def task_shuffle_stats(events: DataFrame) -> DataFrame:
         F.count_if(is_task).alias("task_count"))
 
 
+def run_state(events: DataFrame, order: str = "line_no") -> DataFrame:
+    """One row per job and one per log that hold all the run statistics need."""
+    is_job = F.col("event").isin(JOB_START, JOB_END) & F.col("job_id").isNotNull()
+    start, end, task = (F.col("event") == e for e in (JOB_START, JOB_END, TASK_END))
+    return events.select(
+        "*", F.when(is_job, F.lit("job")).otherwise(F.lit("log")).alias("kind"),
+        F.when(is_job, F.col("job_id")).otherwise(F.lit(0).cast("long")).alias("key"),
+    ).groupBy("log", "kind", "key").agg(
+        F.max_by("submission_time", F.when(start, F.col(order))).alias("submission_time"),
+        F.max(start.cast("int")).alias("started"),
+        F.max_by("completion_time", F.when(end, F.col(order))).alias("completion_time"),
+        F.max(end.cast("int")).alias("ended"),
+        F.count_if(task).alias("tasks"),
+        F.sum(F.when(task, F.col("shuffle_bytes_written"))).alias("bytes"))
+
+
+def summarise_state(state: DataFrame) -> DataFrame:
+    """The run statistics of every log in a :func:`run_state`."""
+    job = F.col("kind") == "job"
+    both = job & (F.col("started") == 1) & (F.col("ended") == 1)
+    return state.groupBy("log").agg(
+        F.coalesce(F.sum(F.when(both, F.col("completion_time") - F.col("submission_time"))),
+                   F.lit(0)).cast("long").alias("total_job_time"),
+        F.count_if(job & (F.col("started") == 1)).alias("job_count"),
+        (F.coalesce(F.sum("bytes"), F.lit(0)) / F.lit(BYTES_PER_MB)).cast("double").alias("shuffled_data_mb"),
+        F.coalesce(F.sum("tasks"), F.lit(0)).cast("long").alias("task_count"))
+
+
 def run_statistics(events: DataFrame, order: str = "line_no") -> DataFrame:
-    """Per log: total job time, jobs started, shuffle MB written, task ends."""
-    return (job_time_stats(events, order).join(task_shuffle_stats(events), "log")
-            .select("log", "total_job_time", "job_count", "shuffled_data_mb", "task_count"))
+    """Per log: total job time, jobs started, shuffle MB written, task ends; one scan."""
+    return summarise_state(run_state(events, order))
 
 
 def log_event_counts(events: DataFrame) -> DataFrame:

@@ -50,12 +50,13 @@ def avg_tracks_per_artist_csv(spark: SparkSession, entries_csv: str, tracks_csv:
 
     Reads the three tables under the row rules, writes the one-row result as
     a headerless CSV (overwriting ``out``) and returns the written result.
+    When nothing matches, the line reads ``NULL`` and the result is null.
     """
     result = ops.avg_tracks_per_artist(flat.read_entries_csv(spark, entries_csv),
                                        flat.read_tracks_csv(spark, tracks_csv),
                                        flat.read_artists_csv(spark, artists_csv), resolve=resolve)
-    sinks.write_csv(result, out, single_file=True)
-    return spark.read.schema("result double").csv(out)
+    sinks.write_csv(result, out, single_file=True, null_value="NULL")
+    return spark.read.schema("result double").option("nullValue", "NULL").csv(out)
 
 
 def avg_tracks_per_album(spark: SparkSession, root: str) -> DataFrame:

@@ -69,5 +69,5 @@ def track_embeddings(spark: SparkSession, root: str, dim: int = 16) -> DataFrame
 
 
 def recommend_playlist_continuation(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Up to ``k`` new tracks per playlist from its tracks' most similar tracks."""
-    return recommend.recommend(tb.valid_entries(spark, root), k)
+    """``k`` new catalogue tracks per playlist from its tracks' most similar tracks."""
+    return recommend.recommend(tb.valid_entries(spark, root), k, catalogue=tb.valid_tracks(spark, root))

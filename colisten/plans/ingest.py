@@ -17,6 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colisten import schemas
 from colisten.operators import library as lib
 from colisten.plans.library import write_library
 from colisten.sources import slices
@@ -76,8 +77,12 @@ def ingest_new_files(spark: SparkSession, source: str, work: str,
 def merged_tables(spark: SparkSession, work: str) -> dict[str, DataFrame]:
     """The four tables over every staged file; tracks and artists distinct."""
     tables = {}
+    nothing = lib.library_tables(slices.slice_rows(
+        spark.createDataFrame([], schemas.SLICE_PLAYLIST).withColumn("slice_file", F.lit(""))))
     for table in TABLES:
-        df = spark.read.parquet(f"{work}/parts/{table}").drop("slice_file")
+        # Without a declared schema, a table that no file has rows for can't be read.
+        df = spark.read.schema(nothing[table].schema).parquet(f"{work}/parts/{table}")
+        df = df.select(nothing[table].columns)
         tables[table] = df.distinct() if table in ("tracks", "artists") else df
     return tables
 

@@ -20,6 +20,10 @@ LENIENT_HEADERS = {
 }
 
 
+PLAYLIST_TABLE = ("pid bigint, name string, num_followers int, modified_at timestamp_ntz, num_tracks int, "
+                  "slice_file string, bucket int")
+
+
 def slice_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored export rows (``slice_playlists``) in the read form."""
     return slices.slice_rows(tb.load(spark, root, "slice_playlists"))
@@ -161,5 +165,6 @@ def read_playlist_table(spark: SparkSession, target: str, keep_bucket: bool = Fa
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
         return None
-    table = spark.read.parquet(target)
+    # A declared schema also reads a table whose merges have all been empty.
+    table = spark.read.schema(PLAYLIST_TABLE).parquet(target)
     return table if keep_bucket else table.select(*exports.LATEST_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from colisten import schemas
 
@@ -14,13 +15,19 @@ PARSED_COLUMNS = ["event", "job_id", "submission_time", "completion_time", "stag
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Parse the JSON text of every line into the fields the log reports use.
 
-    A line that is not a JSON object fails the job; absent keys give NULL
+    A line that is not one JSON object and nothing else (a blank line, say, or
+    text after the object) fails the job; absent keys give NULL
     and other keys are ignored.  Field names match exactly (spaces and case
     included), and key order or spacing does not matter.
     """
-    parsed = F.from_json(F.col(line), schemas.EVENT_LINE, {"mode": "FAILFAST"})
+    # Read as the only element of an array, a line can't hide anything behind its object.
+    parsed = F.from_json(F.concat(F.lit("["), F.col(line), F.lit("]")),
+                         ArrayType(schemas.EVENT_LINE), {"mode": "FAILFAST"})
     keep = [c for c in lines.columns if c != line]
-    return lines.select(*keep, parsed.alias("j")).select(
+    is_object = F.col(line).rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size("a") == 1)
+    checked = lines.select(*keep, line, parsed.alias("a")).where(
+        F.when(is_object, True).otherwise(F.raise_error(F.lit("log line is not a JSON object")).cast("boolean")))
+    return checked.select(*keep, F.col("a")[0].alias("j")).select(
         *keep,
         F.col("j.Event").alias("event"),
         F.col("j.`Job ID`").alias("job_id"),

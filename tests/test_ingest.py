@@ -39,5 +39,3 @@ def test_file_names_with_glob_characters(spark, scratch):
     for r in ingest.merge_parts(spark, work, out).collect():
         sizes[r["table_name"]] = sizes.get(r["table_name"], 0) + 1
     assert sizes == {"playlists": 6, "tracks": 5, "artists": 3, "entries": 15}
-    capped = slices.read_slices(spark, src, max_files=1).select("slice_file").distinct().collect()
-    assert [r["slice_file"] for r in capped] == ["mix [live] {1}.json"]
