@@ -36,7 +36,8 @@ def cut_parts(docs: DataFrame, gone: DataFrame, split: Callable[[str], list[str]
         return pd.Series([one(*x) for x in zip(texts, numbers)], dtype="object")
 
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
-    flat = gone.select("doc.id", "doc.text_hash", "gone")
+    # The parts to drop grow with the corpus, so they are never broadcast.
+    flat = gone.select("doc.id", "doc.text_hash", "gone").hint("merge")
     joined = rows.join(flat, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("text_hash")), "left")
     edited = cut(F.when(F.col("gone").isNotNull(), F.col("doc.text")), "gone")
     return joined.select("doc", F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(edited).alias("text"),
