@@ -29,7 +29,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, values: list[C
               .orderBy(F.xxhash64("_labelled"), "_labelled").limit(limit))
     # The limit above bounds the side that is broadcast.
     joined = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled"))
-    return joined.select(F.col("_label").alias("label"), *values).toPandas()
+    return joined.select(F.col("_label").alias("label"), *values).toArrow().to_pandas()
 
 
 def probability(margins: np.ndarray | pd.Series, slope: float, shift: float) -> np.ndarray:

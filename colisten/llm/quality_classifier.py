@@ -96,14 +96,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS
     """
     spark = docs.sparkSession
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def read(texts: pd.Series) -> pd.Series:
-        return pd.Series([indicators(t) for t in texts])
+        return pd.Series([indicators(t).tobytes() for t in texts])
 
     sample = training_rows(docs, labels, "quality", [read("text").alias("on")], limit)
     model = (np.zeros(FEATURES), 0.0, 0.0)
     if len(sample):
-        model = fit(list(sample["on"]), sample["label"].to_numpy())
+        model = fit([np.frombuffer(on, np.int32) for on in sample["on"]], sample["label"].to_numpy())
     sent = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -35,7 +35,7 @@ SWAPS = {term: line[(i + 1) % len(line)] for line in GROUPS for i, term in enume
 
 PREFIXES = (4, 5)
 BUCKETS = 1 << 20
-TRAINING_ROWS = 10_000
+TRAINING_ROWS = 8_000
 MIN_DOCUMENTS = 8           # a feature counts once so many sampled texts have it
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -86,7 +86,8 @@ class _Matrix:
     def __init__(self, rows: list[np.ndarray], column: np.ndarray):
         owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         at = column[np.concatenate(rows)] if len(owner) else np.empty(0, np.int64)
-        self.owner, self.at, self.n = owner[at >= 0], at[at >= 0], len(rows)
+        self.owner, self.at = owner[at >= 0].astype(np.int32), at[at >= 0].astype(np.int32)
+        self.n = len(rows)
 
     def times(self, w: np.ndarray) -> np.ndarray:
         return np.bincount(self.owner, w[self.at], self.n)
@@ -139,17 +140,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROW
     """
     spark = docs.sparkSession
 
-    @F.pandas_udf("own array<int>, swapped array<int>")
+    @F.pandas_udf("own binary, swapped binary")
     def read(texts: pd.Series) -> pd.DataFrame:
         words = [words_of(t) for t in texts]
-        return pd.DataFrame({"own": [features(w) for w in words],
-                             "swapped": [features(counterfactual(w)) if w & SWAPS.keys() else None for w in words]})
+        return pd.DataFrame({"own": [features(w).tobytes() for w in words],
+                             "swapped": [features(counterfactual(w)).tobytes() if w & SWAPS.keys() else None
+                                         for w in words]})
 
     sample = training_rows(docs, labels, "toxic", [read("text").alias("r")], limit)
     model = (np.zeros(BUCKETS, np.float32), 0.0, 0.0)
     if len(sample):
-        own = [np.asarray(r["own"], np.int32) for r in sample["r"]]
-        swapped = [a if r["swapped"] is None else np.asarray(r["swapped"], np.int32)
+        own = [np.frombuffer(r["own"], np.int32) for r in sample["r"]]
+        swapped = [a if r["swapped"] is None else np.frombuffer(r["swapped"], np.int32)
                    for a, r in zip(own, sample["r"])]
         model = fit(own, swapped, sample["label"].to_numpy())
     sent = spark.sparkContext.broadcast(model)
