@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from colisten.session import materialize
 
 GROUP_PIECES = 100_000
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 _PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
 _tokenizers: dict[str, _WordIds] = {}
 
@@ -83,21 +83,20 @@ def encode(texts: list[str | None], path: str, end_id: int) -> list[bytes]:
     encoded once.
     """
     ids, end = _word_ids(path), np.asarray([end_id], "<u4").tobytes()
-    result = []
-    for at in range(0, len(texts), 256):
-        split = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts[at:at + 256]]
-        ids.learn(set().union(*split))
-        result += [b"".join(map(ids.__getitem__, words)) + end for words in split]
-    return result
+    split = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
+    ids.learn(set().union(*split))
+    return [b"".join(map(ids.__getitem__, words)) + end for words in split]
 
 
 def piece_column(text: Column | str, tokenizer_path: str, capacity: int, end_id: int = 0) -> Column:
     """The pieces of a text, each a binary of little-endian 32-bit ids."""
     @F.pandas_udf("array<binary>")
     def cut(texts: pd.Series) -> pd.Series:
-        step = 4 * capacity
-        return pd.Series([[ids[at:at + step] for at in range(0, len(ids), step)]
-                          for ids in encode(list(texts), tokenizer_path, end_id)])
+        step, result = 4 * capacity, []
+        for at in range(0, len(texts), 128):
+            for ids in encode(list(texts[at:at + 128]), tokenizer_path, end_id):
+                result.append([ids] if len(ids) <= step else [ids[a:a + step] for a in range(0, len(ids), step)])
+        return pd.Series(result)
 
     return cut(text)
 

@@ -163,12 +163,12 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: in
     Rows that repeat the kept id are reduced to one.  A group whose ids are
     all null keeps one of its rows.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    kept = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy(F.col("doc_id").alias("_kept_id"), F.col("component_id").isNull().alias("_no_id"))
-            .agg(F.count(F.lit(1)).alias("_rows")))
-    kept, _ = materialize(kept, "simhash-kept")
-    same = docs["doc_id"].eqNullSafe(kept["_kept_id"])
-    single = docs.join(kept.where("_rows = 1"), same, "left_semi")
-    repeated = docs.join(kept.where("_rows > 1"), same, "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated)
+    groups, _ = materialize(near_duplicates(docs, shingle_words, max_distance), "simhash-groups")
+    same = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    repeated = (groups.where(same).groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows"))
+                .where("_rows > 1").select("_id"))
+    # Few documents go, so only their ids meet the texts.
+    others = groups.where(~same).select(F.col("doc_id").alias("_id")).distinct().unionByName(repeated)
+    single = docs.join(others, docs["doc_id"].eqNullSafe(others["_id"]), "left_anti")
+    one_each = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["_id"]), "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(one_each)
