@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colisten.llm import (decontamination, line_dedup, packing, quality_classifier, quality_rules, sentence_dedup,
-                          simhash, toxicity, url_reputation)
+                          simhash, suffix_dedup, toxicity, url_reputation)
 from colisten.sources.tables import load
 
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -77,3 +77,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each document's toxicity score; 0.5 and more counts as toxic."""
     scored = toxicity.score_toxicity(load(spark, root, "documents"), load(spark, root, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses to 200-byte strings that also start elsewhere."""
+    edited = suffix_dedup.remove_repeated_bytes(load(spark, root, "documents"))
+    return edited.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
