@@ -1,11 +1,12 @@
 """Remove every byte inside a 200-byte string that also starts anywhere else.
 
-Each 200-byte window picks an anchor: the 100 bytes in it with the smallest
+Each 200-byte window picks an anchor: the 72 bytes in it with the smallest
 hash.  Equal windows pick equal anchors, so windows only have to be compared
 within one anchor's group.  Consecutive windows with the same anchor form one
-fragment, and equal fragments collapse to a count.  Within a partition, the
-fragments of whole groups become one string whose suffix array brings equal
-windows next to each other.
+fragment.  Only hashes of anchors and fragments are counted over the corpus;
+bytes travel just for anchors that occur in different fragments, one copy of
+each.  There, a suffix array over the bytes before and after the anchors tells
+how far any two fragments agree to either side.
 
 The suffix array is built by linear grouping: suffixes are grouped by their
 longest Lyndon prefix, in descending order, with pointers to the previous
@@ -18,18 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from colisten.llm.text_edits import document_key
 from colisten.session import materialize
 
 MATCH = 200
-GRAM = 100
-CHUNK_SYMBOLS = 500_000
+GRAM = 72
+SIDE = MATCH - GRAM             # most bytes of a window to one side of its anchor
+WORD = 8                        # bytes that the suffix array reads as one symbol
+CHUNK_FRAGMENTS = 15_000
 _BASE = 0x9E3779B97F4A7C15
-_SEPARATOR, _FIRST_GRAM = 257, 258
 
 
 def suffix_array(text: list[int]) -> list[int]:
@@ -95,76 +97,142 @@ def suffix_array(text: list[int]) -> list[int]:
     return result[1:]
 
 
-def fragments(text: str | None) -> list[dict]:
-    """The windows of a text by anchor: ``lo`` (first window), ``gram``, and the bytes around it."""
-    raw = (text or "").encode("utf-8", "surrogatepass")
+def fragments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each run of windows with one anchor: the first window, the anchor's start, the number of windows."""
     n = len(raw)
     if n < MATCH:
-        return []
+        return (np.zeros(0, np.int64),) * 3
     power = np.cumprod(np.full(n, _BASE, np.uint64), dtype=np.uint64)
     inverse = np.cumprod(np.full(n, pow(_BASE, -1, 1 << 64), np.uint64), dtype=np.uint64)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((np.frombuffer(raw, np.uint8) + np.uint64(1)) * power)])
-    grams = (total[GRAM:] - total[:-GRAM]) * inverse[:n - GRAM + 1]
-    grams ^= grams >> np.uint64(32)
-    grams *= np.uint64(_BASE)
-    windows = np.lib.stride_tricks.sliding_window_view(grams, MATCH - GRAM + 1)
-    anchor = np.arange(len(windows)) + windows.argmin(axis=1)
+    low = (total[GRAM:] - total[:-GRAM]) * inverse[:n - GRAM + 1]
+    low ^= low >> np.uint64(32)
+    low *= np.uint64(_BASE)
+    # Half hash, half position: the minimum of a window is its first smallest gram.
+    low = (low >> np.uint64(32) << np.uint64(32)) | np.arange(len(low), dtype=np.uint64)
+    span = 1
+    while span <= SIDE:
+        step = min(span, SIDE + 1 - span)
+        low = np.minimum(low[:-step], low[step:])
+        span += step
+    anchor = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
     lows = np.flatnonzero(np.diff(anchor, prepend=-1))
-    highs = [*(lows[1:] - 1).tolist(), len(anchor) - 1]
-    return [{"lo": lo, "gram": xxh64_intdigest(raw[a:a + GRAM]) - (1 << 63), "left": raw[lo:a],
-             "right": raw[a + GRAM:hi + MATCH]}
-            for lo, a, hi in zip(lows.tolist(), anchor[lows].tolist(), highs)]
-
-
-def repeated_windows(groups: list[list[tuple[bytes, bytes]]]) -> list[list[np.ndarray]]:
-    """For each fragment of each group, which of its windows another one has too."""
-    text: list[int] = []
-    starts, size = [], MATCH - GRAM + 1         # an anchor counts as one symbol
-    for number, group in enumerate(groups):
-        for left, right in group:
-            starts.append((len(text), len(left) + len(right) - (MATCH - GRAM) + 1))
-            text += [b + 1 for b in left] + [_FIRST_GRAM + number] + [b + 1 for b in right] + [_SEPARATOR]
-    window = np.zeros(len(text), bool)
-    for at, count in starts:
-        window[at:at + count] = True
-    order = np.asarray(suffix_array(text))
-    a, b = order[:-1], order[1:]
-    both = window[a] & window[b]
-    a, b, symbols = a[both], b[both], np.asarray(text, np.int32)
-    repeated = np.zeros(len(text), bool)
-    for i in range(0, len(a), 10_000):
-        x, y = (side[i:i + 10_000] for side in (a, b))
-        same = (symbols[x[:, None] + np.arange(size)] == symbols[y[:, None] + np.arange(size)]).all(axis=1)
-        repeated[x[same]] = repeated[y[same]] = True
-    marks = iter([repeated[at:at + count] for at, count in starts])
-    return [[next(marks) for _ in group] for group in groups]
+    return lows, anchor[lows], np.diff(lows, append=len(anchor))
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per fragment, with hashes of the anchor and of the whole fragment."""
+    for batch in batches:
+        for at, text in enumerate(batch.column("raw")):
+            raw = text.as_py() or b""
+            lo, anchor, size = fragments(raw)
+            if not len(lo):
+                continue
+            gram = np.fromiter((xxh64_intdigest(raw[a:a + GRAM]) for a in anchor.tolist()), np.uint64, len(lo))
+            whole = np.fromiter((xxh64_intdigest(raw[a:b]) for a, b in zip(lo.tolist(), (lo + size + MATCH - 1).tolist())),
+                                np.uint64, len(lo))
+            row = pa.array(np.full(len(lo), at))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(row), batch.column("text_hash").take(row), pa.array(lo.astype(np.int32)),
+                 pa.array((anchor - lo).astype(np.int32)), pa.array(size.astype(np.int32)),
+                 pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64))],
+                names=["id", "text_hash", "lo", "before", "size", "gram", "whole"])
+
+
+def _depths(sides: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``sides`` in order by group and bytes, and how many bytes each shares with the one before."""
+    words, ranks = np.unique(sides.view(f">u{WORD}"), return_inverse=True)
+    symbols = np.column_stack([group + len(words), ranks.reshape(len(sides), -1)]) + 1
+    starts = np.asarray(suffix_array(symbols.ravel().tolist()))
+    order = starts[starts % symbols.shape[1] == 0] // symbols.shape[1]
+    differ = sides[order[1:]] != sides[order[:-1]]
+    depth = np.where(differ.any(axis=1), differ.argmax(axis=1), SIDE)
+    depth[group[order[1:]] != group[order[:-1]]] = -1
+    return order, np.concatenate([[-1], depth])
+
+
+def repeated_windows(group: np.ndarray, before: np.ndarray, raws: list[bytes]) -> np.ndarray:
+    """Which windows (columns) of each fragment (row) another fragment of its group has too."""
+    n = len(raws)
+    left, right = np.full((2, n, SIDE), 0xFF, np.uint8)         # no UTF-8 text has this byte
+    after = np.zeros(n, np.int64)
+    for i, (raw, b) in enumerate(zip(raws, before.tolist())):
+        symbols = np.frombuffer(raw, np.uint8)
+        after[i] = len(raw) - b - GRAM
+        left[i, :b] = symbols[:b][::-1]
+        right[i, :after[i]] = symbols[b + GRAM:]
+    (left_order, left_depth), (right_order, right_depth) = _depths(left, group), _depths(right, group)
+    repeated = np.zeros((n, SIDE + 1), bool)
+    left_class, right_class = np.zeros((2, n), np.int64)
+    for b in range(SIDE + 1):
+        # Fragments that agree on b bytes before and SIDE - b after the anchor share this window.
+        left_class[left_order] = np.cumsum(left_depth < b)
+        right_class[right_order] = np.cumsum(right_depth < SIDE - b)
+        has = np.flatnonzero((before >= b) & (after >= SIDE - b))
+        _, which, times = np.unique(left_class[has] * (n + 1) + right_class[has], return_inverse=True,
+                                    return_counts=True)
+        same = has[times[which] > 1]
+        repeated[same, before[same] - b] = True
+    return repeated
 
 
 def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Ranges of repeated windows for each distinct fragment; rows come sorted by gram."""
-    def decide(groups: dict) -> pd.DataFrame:
-        several = [k for k, rows in groups.items() if len(rows) > 1]
-        marks = dict(zip(several, repeated_windows([[r[:2] for r in groups[k]] for k in several]))) if several else {}
-        found = []
-        for gram, rows in groups.items():
-            for i, (left, right, times) in enumerate(rows):
-                count = len(left) + len(right) - (MATCH - GRAM) + 1
-                on = np.ones(count, bool) if times > 1 else marks[gram][i] if gram in marks else np.zeros(count, bool)
-                edges = np.flatnonzero(np.diff(on.astype(np.int8), prepend=0, append=0)).tolist()
-                found += [(gram, left, right, a, b) for a, b in zip(edges[::2], edges[1::2])]
-        return pd.DataFrame(found, columns=["gram", "left", "right", "first", "end"])
-
-    groups: dict[int, list] = {}
-    symbols = 0
+    """Ranges of repeated windows for each fragment; rows come sorted by gram."""
+    def decide(rows: pd.DataFrame) -> pd.DataFrame:
+        on = repeated_windows(rows["gram"].factorize()[0], rows["before"].to_numpy(np.int64), rows["raw"].tolist())
+        steps = np.diff(on.astype(np.int8), axis=1, prepend=0, append=0)
+        (row, first), (_, end) = np.nonzero(steps == 1), np.nonzero(steps == -1)
+        return pd.DataFrame({"gram": rows["gram"].to_numpy()[row], "whole": rows["whole"].to_numpy()[row],
+                             "first": first, "end": end})
+
+    held = []
     for batch in batches:
-        for gram, left, right, times in zip(batch["gram"], batch["left"], batch["right"], batch["count"]):
-            if gram not in groups and symbols > CHUNK_SYMBOLS:
-                yield decide(groups)
-                groups, symbols = {}, 0
-            groups.setdefault(gram, []).append((left, right, times))
-            symbols += len(left) + len(right) + 2
-    if groups:
-        yield decide(groups)
+        held.append(batch)
+        if sum(map(len, held)) >= CHUNK_FRAGMENTS:
+            rows = pd.concat(held, ignore_index=True)
+            last = rows["gram"] == rows["gram"].iloc[-1]        # this group may go on
+            if not last.all():
+                yield decide(rows[~last])
+            held = [rows[last]]
+    if held:
+        yield decide(pd.concat(held, ignore_index=True))
+
+
+def repeated_ranges(docs: DataFrame) -> DataFrame:
+    """``(id, text_hash, spans)``: byte ranges ``(a, b)`` to remove, for rows of ``(id, text_hash, raw)`` that have any."""
+    kind = docs.schema["id"].dataType.simpleString()
+    found = docs.mapInArrow(_read, f"id {kind}, text_hash long, lo int, before int, size int, gram long, whole long")
+    # Most anchors occur once; their fragments go no further.
+    grams, _ = materialize(found.groupBy("gram").count().where("count > 1").select("gram"), "repeated-anchors")
+    hits, _ = materialize(found.join(grams.hint("merge"), "gram"), "fragments")
+
+    variants = (hits.groupBy("gram", "whole")
+                .agg(F.count("*").alias("times"), F.min(F.struct("id", "text_hash", "lo", "before", "size")).alias("at"))
+                .withColumn("variants", F.count("*").over(Window.partitionBy("gram"))))
+    copied = variants.where("times > 1").select("gram", "whole", F.lit(0).alias("first"), F.col("at.size").alias("end"))
+
+    @F.pandas_udf("array<binary>")
+    def slices(raws: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([[raw[p["lo"]:p["lo"] + p["size"] + MATCH - 1] for p in rows] for raw, rows in zip(raws, places)])
+
+    wanted = (variants.where("variants > 1")
+              .groupBy("at.id", "at.text_hash")
+              .agg(F.collect_list(F.struct("gram", "whole", "times", "at.lo", "at.before", "at.size")).alias("places")))
+    compared = (_with_texts(docs, wanted, "inner")
+                .select(F.inline(F.arrays_zip("places", slices("raw", "places").alias("raw"))))
+                .select("places.gram", "places.whole", "places.before", "raw")
+                .repartition("gram").sortWithinPartitions("gram")
+                .mapInPandas(_judge, "gram long, whole long, first int, end int"))
+    return (hits.join(copied.unionByName(compared).hint("merge"), ["gram", "whole"])
+            .groupBy("id", "text_hash")
+            .agg(F.collect_set(F.struct((F.col("lo") + F.col("first")).alias("a"),
+                                        (F.col("lo") + F.col("end") + MATCH - 1).alias("b"))).alias("spans")))
+
+
+def _with_texts(docs: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` with what ``other`` has for their id and text; neither side is ever broadcast."""
+    other = other.withColumnsRenamed({"id": "_id", "text_hash": "_hash"}).hint("merge")
+    return docs.join(other, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), how)
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -173,39 +241,26 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     Texts are judged as they came, not after other removals, and a repeated
     row repeats its whole text.  Null and empty texts have no bytes.
     """
-    @F.pandas_udf("array<struct<lo: int, gram: long, left: binary, right: binary>>")
-    def read(texts: pd.Series) -> pd.Series:
-        return pd.Series([fragments(t) for t in texts])
-
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
-    def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+    def cut(raws: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         result = []
-        for text, spans in zip(texts, ranges):
-            if text is None or spans is None:
+        for raw, spans in zip(raws, ranges):
+            if raw is None or spans is None:
                 result.append((0, 0, None))
                 continue
-            raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-            steps = np.zeros(len(raw) + 1, np.int64)
+            symbols = np.frombuffer(raw, np.uint8)
+            steps = np.zeros(len(symbols) + 1, np.int64)
             for span in spans:
                 steps[span["a"]] += 1
                 steps[span["b"]] -= 1
             gone = np.cumsum(steps[:-1]) > 0
             result.append((gone.sum(), np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1),
-                           raw[~gone].tobytes()))
+                           symbols[~gone].tobytes()))
         return pd.DataFrame(result, columns=["n_removed", "n_spans", "kept"])
 
-    found, _ = materialize(docs.select(document_key().alias("doc"), F.inline(read("text"))), "fragments")
-    distinct = found.groupBy("gram", "left", "right").count()
-    judged = distinct.repartition("gram").sortWithinPartitions("gram").mapInPandas(
-        _judge, "gram long, left binary, right binary, first int, end int")
-    spans = (found.join(judged, ["gram", "left", "right"])
-             .groupBy("doc").agg(F.collect_set(F.struct((F.col("lo") + F.col("first")).alias("a"),
-                                                        (F.col("lo") + F.col("end") + MATCH - 1).alias("b")))
-                                 .alias("spans")))
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("_hash"))
-    flat = spans.select("doc.id", "doc.text_hash", "spans").hint("merge")
-    joined = rows.join(flat, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("text_hash")), "left")
-    edited = joined.withColumn("c", cut(F.when(F.col("spans").isNotNull(), F.col("text")), "spans"))
-    raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return edited.select("doc_id", F.octet_length(raw).cast("long").alias("n_bytes"), "c.n_removed", "c.n_spans",
-                         F.coalesce("c.kept", raw).alias("kept"))
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(F.col("doc_id").alias("id"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("raw"))
+    edited = (_with_texts(rows, repeated_ranges(rows), "left")
+              .withColumn("c", cut(F.when(F.col("spans").isNotNull(), F.col("raw")), "spans")))
+    return edited.select(F.col("id").alias("doc_id"), F.octet_length("raw").cast("long").alias("n_bytes"), "c.n_removed",
+                         "c.n_spans", F.coalesce("c.kept", "raw").alias("kept"))
