@@ -97,14 +97,13 @@ def normalize_library_files(spark: SparkSession, slices_path: str, out: str,
     """Read slice files, write the four tables as CSV under ``out`` and
     return them as ``table_name, f1..f6`` rows.
 
-    The parsed playlists are persisted across the four writes so each file
-    is parsed once; losing an executor only recomputes its files.
+    The parsed playlists are written below the checkpoint root first, so each
+    file is parsed once, also when an executor is lost.
     """
-    playlists = slices.read_slices(spark, slices_path).persist()
+    playlists, _ = materialize(slices.read_slices(spark, slices_path), "playlists")
     tables = lib.library_tables(playlists, lenient)
     write_library(tables, out, lenient)
-    result = lib.as_rows(tables)
-    return result
+    return lib.as_rows(tables)
 
 
 def slice_file_stats(spark: SparkSession, root: str) -> DataFrame:
