@@ -19,7 +19,7 @@ DEFAULT_ARTIST = "catalog:artist:KPxBJPOVeII8pVeIrpc650"
 
 def playlists_containing(spark: SparkSession, root: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
     """Distinct playlists holding the anchor track."""
-    return ops.playlists_containing(tb.valid_entries(spark, root), anchor)
+    return ops.playlists_containing(tb.valid_entries_of(spark, root, anchor), anchor)
 
 
 def co_entries_inner(spark: SparkSession, root: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:

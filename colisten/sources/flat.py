@@ -15,8 +15,8 @@ stores each line's fields as text:
   left untouched and an empty middle field stays ``''``.
 
 The rules are plain column expressions, so the scan, the filter and the
-casts fuse into one code-generated stage and filters on the clean columns
-still reach the Parquet or CSV scan.
+casts fuse into one code-generated stage.  Filters on the clean columns run in
+that stage; only filters on the stored fields reach the scan.
 """
 
 from __future__ import annotations

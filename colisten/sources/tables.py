@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colisten.sources import flat
 
@@ -36,3 +37,13 @@ def valid_artists(spark: SparkSession, root: str) -> DataFrame:
 def valid_entries(spark: SparkSession, root: str) -> DataFrame:
     """Stored entry fields after the row rules."""
     return flat.clean_entries(flat_fields(spark, root, "entries"))
+
+
+def valid_entries_of(spark: SparkSession, root: str, track: str) -> DataFrame:
+    """The valid entries of one track.
+
+    Only the trimmed field must equal ``track``; that the stored field contains
+    it is tested first, because the scan can take over that filter.
+    """
+    stored = flat_fields(spark, root, "entries").where(F.col("track_uri").contains(track))
+    return flat.clean_entries(stored).where(F.col("track_uri") == F.lit(track))

@@ -38,6 +38,9 @@ def test_anchor_filter_reaches_the_scan(spark, data_dir):
     assert "FileScan parquet" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<pid:string,track_uri:string,pos:string>" in scan
+    pushed = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert f"StringContains(track_uri,{similarity.DEFAULT_ANCHOR})" in pushed
 
 
 def test_column_pruning_on_wide_tables(spark, data_dir):
