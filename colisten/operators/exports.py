@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LATEST_COLUMNS = ["pid", "name", "num_followers", "modified_at", "num_tracks", "slice_file"]
@@ -75,3 +75,23 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     if current is None:
         return fresh
     return latest_versions(current.select(*LATEST_COLUMNS).unionByName(fresh))
+
+
+def playlist_history(rows: DataFrame) -> DataFrame:
+    """One row per version of each playlist, with the period it was valid for.
+
+    Rows that share pid and modification time are one version, told by the
+    smallest ``slice_file``.  ``tracks_added`` and ``tracks_removed`` count
+    distinct track URIs against the version before, so a version that arrives
+    late simply takes its place in time.
+    """
+    uris = F.array_distinct(F.filter(F.col("tracks.track_uri"), lambda uri: uri.isNotNull()))
+    told = F.struct("slice_file", "name", "num_followers", F.size("tracks").alias("num_tracks"), uris.alias("uris"))
+    versions = rows.groupBy("pid", "modified_at").agg(F.min(told).alias("v"))
+    w = Window.partitionBy("pid").orderBy("modified_at")
+    before = F.coalesce(F.lag("v.uris").over(w), F.array().cast("array<string>"))
+    return (versions.withColumn("before", before)
+            .select("pid", F.row_number().over(w).alias("version"), F.col("modified_at").alias("valid_from"),
+                    F.lead("modified_at").over(w).alias("valid_to"), "v.name", "v.num_followers", "v.num_tracks",
+                    F.size(F.array_except("v.uris", "before")).cast("long").alias("tracks_added"),
+                    F.size(F.array_except("before", "v.uris")).cast("long").alias("tracks_removed")))

@@ -131,3 +131,22 @@ def hourly_shuffle_bytes(events: DataFrame) -> DataFrame:
     return (tasks.groupBy("log", hour_start("finish_time").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("tasks"),
                  F.coalesce(F.sum("shuffle_bytes_written"), F.lit(0)).cast("long").alias("shuffle_bytes")))
+
+
+def stage_task_skew(events: DataFrame) -> DataFrame:
+    """Per (log, stage): how far the slowest task stands out from the median one.
+
+    Every task end with a stage and both times counts, failed ones included.
+    ``skew`` is the longest duration over the exact median, NULL for a median
+    of 0; of equally slow tasks, the smallest id is named.
+    """
+    duration = F.col("finish_time") - F.col("launch_time")
+    tasks = (events.where((F.col("event") == TASK_END) & F.col("stage_id").isNotNull())
+             .select("log", "stage_id", "task_id", duration.alias("ms")).where(F.col("ms").isNotNull()))
+    # The median keeps a count per distinct duration, which combines before the shuffle.
+    return (tasks.groupBy("log", "stage_id")
+            .agg(F.count(F.lit(1)).alias("tasks"), F.median("ms").alias("median_ms"),
+                 F.max(F.struct("ms", (-F.col("task_id")).alias("id"))).alias("slowest"))
+            .select("log", "stage_id", "tasks", "median_ms", F.col("slowest.ms").alias("max_ms"),
+                    (F.col("slowest.ms") / F.nullif("median_ms", F.lit(0.0))).alias("skew"),
+                    (-F.col("slowest.id")).alias("slowest_task_id")))

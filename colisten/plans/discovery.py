@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colisten.operators import embeddings, graph, itemsets, lsh, popularity, recommend
+from colisten.operators import communities, embeddings, graph, itemsets, lsh, popularity, recommend
 from colisten.sources import tables as tb
 
 
@@ -53,6 +53,11 @@ def track_cooccurrence_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.connected_components(tb.valid_entries(spark, root))
 
 
+def track_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks of the curated playlists, grouped by what is played together."""
+    return communities.track_communities(tb.load(spark, root, "curated_entries"))
+
+
 def track_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of tracks on the co-occurrence graph weighted by shared playlists."""
     return graph.pagerank(tb.valid_entries(spark, root))

@@ -121,6 +121,11 @@ def duplicate_slice_playlists(spark: SparkSession, root: str) -> DataFrame:
     return exports.duplicate_playlists(tb.load(spark, root, "slice_playlists"))
 
 
+def playlist_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every playlist: when it was valid and what it changed."""
+    return exports.playlist_history(tb.load(spark, root, "slice_playlists"))
+
+
 def upsert_playlists_latest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge every exported version into the current playlist table at
     ``target`` (a fresh table below the checkpoint root unless given) and

@@ -63,3 +63,8 @@ def task_failure_summary(spark: SparkSession, root: str) -> DataFrame:
 def hourly_shuffle_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Per log and UTC hour of task finish: task ends and shuffle bytes."""
     return ops.hourly_shuffle_bytes(events(spark, root))
+
+
+def stage_task_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per log and stage: median and longest task, their ratio and the slowest task."""
+    return ops.stage_task_skew(events(spark, root))

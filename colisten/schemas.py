@@ -82,7 +82,11 @@ EVENT_LINE = T.StructType([
     T.StructField("Completion Time", L),
     T.StructField("Stage ID", L),
     T.StructField("Task End Reason", T.StructType([T.StructField("Reason", S)])),
-    T.StructField("Task Info", T.StructType([T.StructField("Finish Time", L)])),
+    T.StructField("Task Info", T.StructType([
+        T.StructField("Task ID", L),
+        T.StructField("Launch Time", L),
+        T.StructField("Finish Time", L),
+    ])),
     T.StructField("Task Metrics", T.StructType([
         T.StructField("Shuffle Write Metrics", T.StructType([
             T.StructField("Shuffle Bytes Written", L),

@@ -8,9 +8,6 @@ from pyspark.sql.types import ArrayType
 
 from colisten import schemas
 
-PARSED_COLUMNS = ["event", "job_id", "submission_time", "completion_time", "stage_id",
-                  "task_end_reason", "finish_time", "shuffle_bytes_written"]
-
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Parse the JSON text of every line into the fields the log reports use.
@@ -35,6 +32,8 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         F.col("j.`Completion Time`").alias("completion_time"),
         F.col("j.`Stage ID`").alias("stage_id"),
         F.col("j.`Task End Reason`.Reason").alias("task_end_reason"),
+        F.col("j.`Task Info`.`Task ID`").alias("task_id"),
+        F.col("j.`Task Info`.`Launch Time`").alias("launch_time"),
         F.col("j.`Task Info`.`Finish Time`").alias("finish_time"),
         F.col("j.`Task Metrics`.`Shuffle Write Metrics`.`Shuffle Bytes Written`")
         .alias("shuffle_bytes_written"))
