@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from colisten.operators.itemsets import memberships
 from colisten.session import materialize
 
-PATIENCE = 2            # rounds without enough gain that end a level
-MIN_GAIN = 0.002        # rise in modularity that counts as a gain
+MIN_GAIN = 0.002        # a level ends when two rounds raise modularity by less
 
 
 def _sizes(held: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -76,17 +75,15 @@ def track_communities(entries: DataFrame) -> DataFrame:
     while weight:
         degrees = held.groupBy("node").agg(F.sum(F.col("m") * (F.col("size") - 1)).alias("degree"))
         best, _ = materialize(degrees.withColumn("community", F.col("node")), "communities-nodes")
-        before = best_modularity = _modularity(held, best, weight) if reached is None else reached
-        nodes, last, quiet = best, before, 0
-        while quiet < PATIENCE:
-            turn += 1
-            nodes, _ = materialize(_move(held, nodes, weight, turn), "communities-nodes")
+        before = reached = _modularity(held, best, weight) if reached is None else reached
+        nodes, rising = best, True
+        while rising:
+            for turn in (turn + 1, turn + 2):
+                nodes, _ = materialize(_move(held, nodes, weight, turn), "communities-nodes")
             now = _modularity(held, nodes, weight)
-            quiet = 0 if now > last + MIN_GAIN else quiet + 1
-            last = max(last, now)
-            if now > best_modularity:
-                best, best_modularity = nodes, now
-        reached = best_modularity
+            rising = now > reached + MIN_GAIN
+            if now > reached:
+                best, reached = nodes, now
         # Communities are the next level's nodes.
         labels, _ = materialize(labels.join(best.select("node", "community"), "node", "left")
                                 .select("track_uri", F.coalesce("community", "node").alias("node")),

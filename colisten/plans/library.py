@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from colisten.operators import cleaning, exports
 from colisten.operators import library as lib
 from colisten.session import materialize, remove_materialized, scratch_path
-from colisten.sources import sinks, slices
+from colisten.sources import flat, sinks, slices
 from colisten.sources import tables as tb
 
 # Header lines of the lenient export, per table.
@@ -106,6 +106,24 @@ def normalize_library_files(spark: SparkSession, slices_path: str, out: str,
     return lib.as_rows(tables)
 
 
+def compact_csv(spark: SparkSession, root: str, work: str | None = None, batches: int = 3) -> DataFrame:
+    """Stage the flat tables' fields as CSV parts, then merge each table's parts into one file.
+
+    Every batch is appended below ``<work>/parts`` (a fresh folder below the
+    checkpoint root unless given) and the merged tables are
+    ``<work>/<table>.csv``.  Returns their content as ``table_name, f1..f6`` rows.
+    """
+    work = work or scratch_path(spark, "compact")
+    merged = {}
+    for kind in flat.KINDS:
+        fields = tb.flat_fields(spark, root, kind)
+        batch = F.pmod(F.xxhash64(*fields.columns), F.lit(batches))
+        for number in range(batches):
+            sinks.append_csv(fields.where(batch == number), f"{work}/parts/{kind}")
+        merged[kind] = sinks.compact_csv(spark, f"{work}/parts/{kind}", f"{work}/{kind}.csv", fields.columns)
+    return lib.as_rows(merged)
+
+
 def slice_file_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per slice file: playlists, entries, empty playlists and the pid range."""
     return exports.slice_file_stats(tb.load(spark, root, "slice_playlists"))

@@ -166,6 +166,9 @@ def read_entries_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def read_csv_parts(spark: SparkSession, path: str | list[str], columns: list[str],
                    header: bool = False) -> DataFrame:
-    """Scan staged CSV parts as untyped text; a short row is padded with NULLs."""
-    return (spark.read.schema(schemas.text_schema(columns))
-            .options(**{**CSV_READ_OPTIONS, "header": str(header).lower()}).csv(path))
+    """Scan staged CSV parts as untyped text; a short row is padded with NULLs.
+
+    Fields may hold line breaks, so each part is read by one task.
+    """
+    options = {**CSV_READ_OPTIONS, "header": str(header).lower(), "multiLine": "true", "lineSep": "\n"}
+    return spark.read.schema(schemas.text_schema(columns)).options(**options).csv(path)
