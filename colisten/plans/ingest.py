@@ -1,18 +1,16 @@
 """Incremental ingest of slice files into staged parts, then one merge.
 
-Each run lists the slice files, skips those recorded as done, and for every
-new file appends its four tables to staged parts (one partition per file,
-replaced if the file is ingested again after a stop) and then records the
-file as done.  A run may stop at any point: a file whose parts were written
-but not recorded is simply ingested again, replacing its own partition, so
-no file is repeated or skipped.  The merge unions the parts, de-duplicates
-tracks and artists over all files and writes the four headerless CSV
-tables.
+Each run lists the slice files, skips those recorded as done, writes the four
+tables of all others as one batch of parts and then records its files.  The
+merge reads recorded batches only.  A run may stop at any point: parts without
+a record are never read and their files are ingested again, so no file is
+repeated or skipped.  The merge de-duplicates tracks and artists over all files
+and writes the four headerless CSV tables.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +18,10 @@ from pyspark.sql import functions as F
 from colisten import schemas
 from colisten.operators import library as lib
 from colisten.plans.library import write_library
+from colisten.session import materialize, remove_materialized
 from colisten.sources import slices
 
-TABLES = ("playlists", "tracks", "artists", "entries")
+RECORD = "slice_file string, batch string"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -38,53 +37,58 @@ def list_slice_files(spark: SparkSession, source: str) -> list[str]:
                   if s.isFile() and s.getPath().getName().endswith(".json"))
 
 
-def done_files(spark: SparkSession, work: str) -> set[str]:
-    """Files recorded as ingested in ``<work>/done``."""
+def _recorded(spark: SparkSession, work: str) -> DataFrame:
+    """``(slice_file, batch)`` of every ingested file."""
     fs, hpath = _fs(spark, f"{work}/done")
     if not fs.exists(hpath):
-        return set()
-    return {r["slice_file"] for r in spark.read.parquet(f"{work}/done").select("slice_file").collect()}
+        return spark.createDataFrame([], RECORD)
+    return spark.read.schema(RECORD).parquet(f"{work}/done")
 
 
-def ingest_file(spark: SparkSession, source: str, name: str, work: str) -> None:
-    """Stage one slice file's four tables, then record it as done."""
+def new_files(spark: SparkSession, source: str, work: str) -> list[str]:
+    """Slice files below ``source`` that aren't recorded as ingested, sorted."""
+    offered = spark.createDataFrame([(name,) for name in list_slice_files(spark, source)], "slice_file string")
+    todo = offered.join(_recorded(spark, work), "slice_file", "left_anti")
+    return sorted(row["slice_file"] for row in todo.collect())
+
+
+def stage_files(spark: SparkSession, source: str, names: list[str], work: str) -> str:
+    """Write the four tables of some slice files as a new batch of parts; returns the batch."""
     fs, hsource = _fs(spark, source)
-    path = fs.makeQualified(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hsource, name)).toString()
-    rows = slices.read_slices(spark, slices.literal_path(path)).persist()
-    tables = lib.library_tables(rows, lenient=False)
-    for table in TABLES:
-        (tables[table].withColumn("slice_file", F.lit(name)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("slice_file")
-         .parquet(f"{work}/parts/{table}"))
-    rows.unpersist()
-    stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-    (spark.createDataFrame([(name, stamp)], "slice_file string, done_at timestamp")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = [slices.literal_path(fs.makeQualified(path(hsource, name)).toString()) for name in names]
+    playlists, parsed = materialize(slices.read_slices(spark, files), "ingest")
+    batch = uuid.uuid4().hex
+    for table, rows in lib.library_tables(playlists).items():
+        rows.write.parquet(f"{work}/parts/{table}/{batch}")
+    remove_materialized(spark, parsed)
+    return batch
+
+
+def record_files(spark: SparkSession, names: list[str], batch: str, work: str) -> None:
+    """Record a batch's files as ingested, all at once: the record is one file."""
+    (spark.createDataFrame([(name, batch) for name in names], RECORD).coalesce(1)
      .write.mode("append").parquet(f"{work}/done"))
 
 
 def ingest_new_files(spark: SparkSession, source: str, work: str,
                      max_files: int | None = None) -> list[str]:
     """Ingest slice files not yet done, at most ``max_files`` of them; returns their names."""
-    done = done_files(spark, work)
-    todo = [f for f in list_slice_files(spark, source) if f not in done]
-    if max_files is not None:
-        todo = todo[:max_files]
-    for name in todo:
-        ingest_file(spark, source, name, work)
+    todo = new_files(spark, source, work)[:max_files]
+    if todo:
+        record_files(spark, todo, stage_files(spark, source, todo, work), work)
     return todo
 
 
 def merged_tables(spark: SparkSession, work: str) -> dict[str, DataFrame]:
-    """The four tables over every staged file; tracks and artists distinct."""
-    tables = {}
-    nothing = lib.library_tables(slices.slice_rows(
-        spark.createDataFrame([], schemas.SLICE_PLAYLIST).withColumn("slice_file", F.lit(""))))
-    for table in TABLES:
-        # Without a declared schema, a table that no file has rows for can't be read.
-        df = spark.read.schema(nothing[table].schema).parquet(f"{work}/parts/{table}")
-        df = df.select(nothing[table].columns)
-        tables[table] = df.distinct() if table in ("tracks", "artists") else df
-    return tables
+    """The four tables over every recorded batch; tracks and artists distinct."""
+    batches = [row["batch"] for row in _recorded(spark, work).select("batch").distinct().collect()]
+    nothing = slices.slice_rows(spark.createDataFrame([], schemas.SLICE_PLAYLIST).withColumn("slice_file", F.lit("")))
+    tables = lib.library_tables(nothing)
+    if batches:
+        tables = {table: spark.read.schema(empty.schema).parquet(*[f"{work}/parts/{table}/{b}" for b in batches])
+                  for table, empty in tables.items()}
+    return {table: df.distinct() if table in ("tracks", "artists") else df for table, df in tables.items()}
 
 
 def merge_parts(spark: SparkSession, work: str, out: str) -> DataFrame:

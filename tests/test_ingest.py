@@ -17,11 +17,9 @@ def test_restarts_give_the_full_library(spark, scratch):
     write_slice(src, "b.slice.json", PLAYLISTS[3:])
     write_slice(src, "b.slice (1).json", PLAYLISTS[3:])
     assert ingest.ingest_new_files(spark, src, work, max_files=1) == ["a.slice.json"]
-    # A stop after staging a file but before recording it: the rerun replaces its parts.
-    ingest.ingest_file(spark, src, "b.slice (1).json", work)
-    done = ingest.done_files(spark, work)
-    assert done == {"a.slice.json", "b.slice (1).json"}
-    assert ingest.ingest_new_files(spark, src, work) == ["b.slice.json"]
+    # A stop after staging a file but before recording it: its parts are never read.
+    ingest.stage_files(spark, src, ["b.slice (1).json"], work)
+    assert ingest.ingest_new_files(spark, src, work) == ["b.slice (1).json", "b.slice.json"]
     assert ingest.ingest_new_files(spark, src, work) == []
     merged = sorted(tuple(r) for r in ingest.merge_parts(spark, work, out).collect())
     expected = sorted(tuple(r) for r in lib.as_rows(lib.library_tables(slices.read_slices(spark, src))).collect())
@@ -39,3 +37,7 @@ def test_file_names_with_glob_characters(spark, scratch):
     for r in ingest.merge_parts(spark, work, out).collect():
         sizes[r["table_name"]] = sizes.get(r["table_name"], 0) + 1
     assert sizes == {"playlists": 6, "tracks": 5, "artists": 3, "entries": 15}
+
+
+def test_merge_before_any_file_is_empty(spark, scratch):
+    assert ingest.merge_parts(spark, os.path.join(scratch, "work"), os.path.join(scratch, "out")).count() == 0
