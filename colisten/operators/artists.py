@@ -51,10 +51,15 @@ def track_artist_weights(tracks: DataFrame, artists: DataFrame) -> DataFrame:
             .groupBy("track_uri", "artist_uri").agg(F.sum("a").alias("w")))
 
 
+def matches_per_artist(multiplicity: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """Join matches per ``(pid, artist_uri)``, as ``count``, from an :func:`entry_multiplicity`."""
+    return (multiplicity.join(track_artist_weights(tracks, artists), "track_uri")
+            .groupBy("pid", "artist_uri").agg(F.sum(F.col("m") * F.col("w")).alias("count")))
+
+
 def artist_track_counts(entries: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Rows of :func:`enrich_entries` per ``(pid, artist_uri)``, as ``count``."""
-    return (entry_multiplicity(entries).join(track_artist_weights(tracks, artists), "track_uri")
-            .groupBy("pid", "artist_uri").agg(F.sum(F.col("m") * F.col("w")).alias("count")))
+    return matches_per_artist(entry_multiplicity(entries), tracks, artists)
 
 
 def resolve_artists(tracks: DataFrame, artists: DataFrame) -> DataFrame:
