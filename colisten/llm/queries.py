@@ -64,7 +64,7 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page's url, by rule or by its host's reputation."""
-    return url_reputation.judge_urls(load(spark, root, "pages"), URL_RULES)
+    return url_reputation.judge_urls(load(spark, root, "pages"), URL_RULES, bad=url_reputation.junk_page("html"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

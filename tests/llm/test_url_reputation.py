@@ -1,7 +1,7 @@
 """Rule matching against plain Python, and shrinkage on made-up hosts."""
 
 from colisten.llm.queries import URL_RULES
-from colisten.llm.url_reputation import judge_urls, reputations
+from colisten.llm.url_reputation import judge_urls, junk_page, reputations
 
 URLS = [None, "", "no scheme.com/x", "http://A.Example.COM/en/1?q=1", "https://www.example.com/en/", "https://x.net/es/a",
         "https://net/fr/", "http://example.com", "http://example.com?x=/en/", "http://notexample.com/en/9#z",
@@ -44,5 +44,18 @@ def test_small_hosts_follow_their_domain(spark):
     assert all(r["bound"] <= r["mean"] for r in got.values())
 
 
+def test_hosts_are_judged_by_their_pages(spark):
+    # Pages made up for the test: readable ones, and junk of one phrase or of symbols.
+    fine = "<p>" + " ".join(f"word{i}" for i in range(80)) + "</p><script>" + "x | " * 99 + "</script>"
+    junk = ["<p>" + "buy this now " * 40 + "</p>", "<p>" + " | ".join(f"w{i}" for i in range(80)) + "</p>"]
+    rows = [(f"http://good.fine{i % 9}.org/{i}", fine) for i in range(90)]
+    rows += [(f"http://www.junk.org/{i}", junk[i % 2]) for i in range(40)]
+    rows += [(f"http://a.net/es/{i}", fine) for i in range(40)] + [("http://a.net/1", fine)]
+    rows += [("http://new.org/", None), ("http://new.junk.org/", " "), ("http://new.info/", None)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    got = judge_urls(pages, URL_RULES, bad=junk_page("html")).collect()
+    assert {r["host"] for r in got if r["verdict"] == "block" and r["rule"] is None} == {"www.junk.org"}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), URL_RULES).collect() == []
