@@ -9,7 +9,10 @@ documents makes a million links and not their pairs.
 
 Each linked pair is aligned with patience diff on line hashes alone.  Aligned
 blocks of at least ``min_block_chars`` characters are deleted from the later
-document.  The first holder of a run keeps it, so one copy of every text stays.
+document.  An alignment keeps the order and pairs a line once, so the lines left
+over are then searched for blocks that the earlier document has anywhere: moved,
+repeated, or without any unique line.  The first holder of a run keeps it, so
+one copy of every text stays.
 """
 
 from __future__ import annotations
@@ -83,14 +86,72 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
+def block_index(lines: list[int]) -> tuple[list[dict[int, int]], list[int], list[int]]:
+    """A suffix automaton: steps, shorter state and longest block of each state.
+
+    It accepts exactly the blocks of consecutive ``lines`` and takes linear space.
+    """
+    steps, shorter, longest, last = [{}], [-1], [0], 0
+    for line in lines:
+        new, p = len(steps), last
+        steps.append({})
+        shorter.append(0)
+        longest.append(longest[last] + 1)
+        while p >= 0 and line not in steps[p]:
+            steps[p][line] = new
+            p = shorter[p]
+        if p >= 0:
+            q = steps[p][line]
+            if longest[q] > longest[p] + 1:
+                copy = len(steps)
+                steps.append(dict(steps[q]))
+                shorter.append(shorter[q])
+                longest.append(longest[p] + 1)
+                while p >= 0 and steps[p].get(line) == q:
+                    steps[p][line] = copy
+                    p = shorter[p]
+                shorter[q] = q = copy
+            shorter[new] = q
+        last = new
+    return steps, shorter, longest
+
+
+def longest_blocks(index: tuple[list[dict[int, int]], list[int], list[int]], lines: list[int]) -> list[tuple[int, int]]:
+    """``[start, end)`` of every block of ``lines`` in the index that can't be made longer."""
+    steps, shorter, longest = index
+    blocks, state, size = [], 0, 0
+    for end, line in enumerate(lines):
+        if line not in steps[state]:
+            if size:
+                blocks.append((end - size, end))
+            while state >= 0 and line not in steps[state]:
+                state = shorter[state]
+            size = longest[state] if state >= 0 else -1
+        state = steps[state][line] if state >= 0 else 0
+        size += 1
+    return [*blocks, (len(lines) - size, len(lines))] if size else blocks
+
+
 def common_lines(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, min_block_chars: int) -> list[int]:
-    """Line numbers of ``b`` in aligned blocks of enough characters."""
+    """Line numbers of ``b`` in blocks of enough characters that ``a`` has too.
+
+    Without these lines no such block is left.
+    """
+    gone = np.zeros(len(b), bool)
     pairs = np.asarray(patience_matches(a.tolist(), b.tolist()), np.int64).reshape(-1, 2)
-    if not len(pairs):
-        return []
     breaks = np.flatnonzero((np.diff(pairs, axis=0) != 1).any(axis=1)) + 1
-    return [j for block in np.split(pairs[:, 1], breaks) if sizes[block].sum() >= min_block_chars
-            for j in block.tolist()]
+    for block in np.split(pairs[:, 1], breaks):
+        gone[block] = sizes[block].sum() >= min_block_chars
+    # Stretches of lines left over that all occur in the earlier document.
+    left = np.concatenate([[False], ~gone & np.isin(b, a), [False]])
+    stretches = [(s, e) for s, e in np.flatnonzero(np.diff(left)).reshape(-1, 2).tolist()
+                 if sizes[s:e].sum() >= min_block_chars]
+    index = block_index(a.tolist()) if stretches else None
+    for start, end in stretches:
+        for s, e in longest_blocks(index, b[start:end].tolist()):
+            if sizes[start + s:start + e].sum() >= min_block_chars:
+                gone[start + s:start + e] = True
+    return np.flatnonzero(gone).tolist()
 
 
 def shared_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
