@@ -1,13 +1,21 @@
 """Remove passages that repeat across documents, by hashed runs of sentences.
 
-A run of consecutive sentences slides over every text: from each sentence on,
-the shortest run of at least ``min_sentences`` sentences and ``min_words``
-words.  Runs that hash alike are joined over all documents.  The first one, by
-document id and place, stays; sentences that any other one covers are removed.
+Sentences of ``CUT_WORDS`` words and more are cut into parts after the word with
+the smallest hash of every ``CUT_WORDS`` in a row.  So no part is longer, and a
+passage is cut alike in every text, but for its first and last few words.
+
+A run of consecutive parts slides over every text: from each part on, the
+shortest run of at least ``min_sentences`` parts and ``min_words`` words, and
+from each sentence on also the shortest one of whole sentences.  Runs that hash
+alike are joined over all documents.  The first one, by document id and place,
+stays; parts that any other one covers are removed.
 """
 
 from __future__ import annotations
 
+import re
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,46 +27,75 @@ from colisten.session import materialize
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
+CUT_WORDS = 10
+
+_WORD = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+[ \t\n\r\f\v]*")
+
+
+def sentence_parts(text: str) -> tuple[list[str], np.ndarray]:
+    """Parts that join to ``text``, and the number of each sentence's first part, then of all parts."""
+    sentences = [_WORD.findall(s) or [s] for s in split_sentences(text)]
+    words = list(chain.from_iterable(sentences))
+    sizes = np.fromiter(map(len, sentences), np.int64, len(sentences))
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    cuts = starts
+    if len(sizes) and sizes.max() >= CUT_WORDS:
+        hashes = np.fromiter((xxh64_intdigest(w.strip().lower().encode("utf-8", "surrogatepass")) for w in words),
+                             np.uint64, len(words))
+        n = len(words) - CUT_WORDS + 1
+        least, at = hashes[:n].copy(), np.arange(n)
+        for k in range(1, CUT_WORDS):
+            less = np.flatnonzero(hashes[k:k + n] < least)
+            least[less], at[less] = hashes[less + k], less + k
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        cuts = np.unique(np.concatenate([starts, at[owner[:n] == owner[CUT_WORDS - 1:]] + 1]))
+    bounds = cuts.tolist()
+    return ["".join(words[a:b]) for a, b in zip(bounds, bounds[1:])], np.searchsorted(cuts, starts)
 
 
 def sentence_runs(text: str | None, min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first sentence and end of every run; case and white space don't count."""
-    sentences = [s.lower().encode("utf-8", "surrogatepass").split() for s in split_sentences(text or "")]
-    total = np.concatenate([[0], np.cumsum([len(s) for s in sentences], dtype=np.int64)])
-    starts = np.arange(len(sentences))
-    ends = np.maximum(np.searchsorted(total, total[:-1] + min_words), starts + min_sentences)
-    whole = ends <= len(sentences)
-    words = [w for s in sentences for w in s]
-    starts, ends = starts[whole], ends[whole]
+    """Hash, first part and end of every run; case and white space don't count."""
+    texts, firsts = sentence_parts(text or "")
+    parts = [s.lower().encode("utf-8", "surrogatepass").split() for s in texts]
+    total = np.concatenate([[0], np.cumsum([len(s) for s in parts], dtype=np.int64)])
+    words = [w for s in parts for w in s]
+    runs = []
+    for places in (np.arange(len(parts) + 1), firsts):
+        order = np.arange(len(places) - 1)
+        ends = np.maximum(np.searchsorted(total[places], total[places[:-1]] + min_words), order + min_sentences)
+        whole = ends < len(places)
+        runs.append(np.stack([places[:-1][whole], places[ends[whole]]], axis=1))
+    starts, ends = np.unique(np.concatenate(runs), axis=0).T
     hashes = np.fromiter((xxh64_intdigest(b" ".join(words[a:b]))
                           for a, b in zip(total[starts].tolist(), total[ends].tolist())), np.uint64, len(starts))
-    return hashes.view(np.int64), starts, ends
+    return hashes.view(np.int64), starts.astype(np.int32), ends.astype(np.int32)
 
 
 def repeated_sentences(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc, gone)``: numbers of the sentences to remove, for documents that have any."""
-    @F.pandas_udf("array<struct<run: long, start: int, end: int>>")
-    def read(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"run": r, "start": a, "end": b} for r, a, b in zip(*map(np.ndarray.tolist, runs))]
-                          for runs in (sentence_runs(t, min_sentences, min_words) for t in texts)])
-
-    found, _ = materialize(docs.select(document_key().alias("doc"), read("text").alias("runs")), "sentence-runs")
-    runs = found.select("doc", F.inline("runs"))
+    """``(doc, gone)``: numbers of the parts to remove, for documents that have any."""
+    @F.pandas_udf("run array<long>, start array<int>, end array<int>")
+    def read(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([sentence_runs(t, min_sentences, min_words) for t in texts],
+                            columns=["run", "start", "end"])
+
+    keyed = docs.select(document_key().alias("doc"), read("text").alias("runs"))
+    found, _ = materialize(keyed.select("doc", "runs.*"), "sentence-runs")
+    runs = found.select("doc", F.inline(F.arrays_zip("run", "start", "end")))
     place = F.struct("doc", "start")
     first = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where(F.col("first") != F.col("last")).select("run", "first"))
-    # A document's own runs overlap, so its sentence numbers are a set of bounded size.
+    # A document's own runs overlap, so its part numbers are a set of bounded size.
     return (runs.join(first, "run").where(F.struct("doc", "start") > F.col("first"))
-            .select("doc", F.explode(F.sequence("start", F.col("end") - 1)).alias("sentence"))
-            .groupBy("doc").agg(F.collect_set("sentence").alias("gone")))
+            .select("doc", F.explode(F.sequence("start", F.col("end") - 1)).alias("part"))
+            .groupBy("doc").agg(F.collect_set("part").alias("gone")))
 
 
 def remove_repeated_sentences(docs: DataFrame, min_sentences: int = MIN_SENTENCES,
                               min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc, text, n_removed)``: the row as a struct, its text without repeated passages.
 
-    Null and empty texts stay as they are.  Rows that repeat both id and text
+    ``n_removed`` counts parts.  Null and empty texts stay as they are.  Rows that repeat both id and text
     are one document and are treated alike.
     """
     gone, _ = materialize(repeated_sentences(docs, min_sentences, min_words), "repeated-sentences")
-    return cut_parts(docs, gone, split_sentences, "")
+    return cut_parts(docs, gone, lambda text: sentence_parts(text)[0], "")

@@ -48,6 +48,22 @@ def test_only_the_first_place_keeps_a_passage(spark):
 def test_sentences_join_to_the_text():
     for text in ("", "a", " a. b\n\n c?! d", "\n\n", "one.two three . \n"):
         assert "".join(split_sentences(text)) == text
+        assert "".join(sd.sentence_parts(text)[0]) == text
+
+
+def test_passages_inside_long_sentences_are_found(spark):
+    rng = random.Random(7)
+
+    def words(n):
+        return ["".join(rng.choices("aeinorst", k=6)) for _ in range(n)]
+
+    passages = [words(50) for _ in range(40)]
+    texts = [" ".join(words(rng.randrange(30)) + p + words(rng.randrange(30))) for p in passages * 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc"]["doc_id"]: r["text"] for r in sd.remove_repeated_sentences(docs).collect()}
+    for i, passage in enumerate(passages):
+        assert got[i] == texts[i]
+        assert len(set(passage) & set(got[i + 40].split())) <= 30
 
 
 def test_empty_table(spark):
