@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colisten.llm import (decontamination, line_dedup, packing, quality_classifier, quality_rules, sentence_dedup,
-                          simhash, suffix_dedup, toxicity, url_reputation)
+from colisten.llm import (decontamination, line_dedup, packing, piece_codec, quality_classifier, quality_rules,
+                          sentence_dedup, simhash, suffix_dedup, toxicity, url_reputation)
 from colisten.sources.tables import load
 
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -50,6 +50,18 @@ def packed_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = No
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def piece_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's SentencePiece ids, and of the text that they decode to.
+
+    ``tokenizer_dir`` holds ``piece_bpe_32k.model``; it defaults to the folder
+    that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_codec.encode_documents(load(spark, root, "documents"), model)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(piece_codec.decode_column("ids", model).cast("binary"), 256).alias("decoded_sha256"))
+
+
 def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document's text without the lines an earlier document already has."""
     edited = line_dedup.remove_shared_lines(load(spark, root, "documents"))
