@@ -7,8 +7,7 @@ before, by merging the text of the two again.  Where they don't fit, the next
 shorter piece is tried.  A place where none fits has no valid ending at all: it is
 marked as failed, and the piece before gives way.
 
-An Aho-Corasick automaton over the vocabulary finds the longest pieces in one
-pass.  No piece goes on after a word's end, so each distinct word is encoded once
+An Aho-Corasick automaton over the vocabulary finds the longest pieces.  No piece goes on after a word's end, so each distinct word is encoded once
 and remembered.
 """
 
@@ -17,7 +16,7 @@ from __future__ import annotations
 import codecs
 import re
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import ahocorasick
 import numpy as np
@@ -28,9 +27,10 @@ from pyspark.sql import functions as F
 from colisten.llm.word_cache import WordCache
 
 BLANK = "▁"            # stands for a blank inside pieces
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 CACHED_PAIRS = 300_000
 TEXTS_AT_ONCE = 128
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -69,16 +69,24 @@ class PieceCodec:
         for piece in whole:
             self.matches.add_word(piece, len(piece))
         self.matches.make_automaton()
-        # The length of the next shorter piece that a piece begins with; 0 if there is none.
-        self.shorter = {p: next((n for n in range(len(p) - 1, 0, -1) if p[:n] in whole), 0) for p in whole}
+        self.longest_piece = max(map(len, whole))
+        # For everything that a piece begins with, the length of the longest piece that it begins with itself.
+        self.begins = {"": 0}
+        for start in sorted({piece[:n] for piece in whole for n in range(1, len(piece) + 1)}):
+            self.begins[start] = len(start) if start in whole else self.begins[start[:-1]]
         self.fit = lru_cache(CACHED_PAIRS)(lambda left, right: self.merge(left + right) == [left, right])
 
         if any(BLANK in piece.lstrip(BLANK) for piece in whole):
             raise ValueError(f"pieces go on after a word's end: {path}")
         self.letters = letters
-        # Line breaks and the like belong to no piece, so they part words as blanks do.
-        unknown = "".join(re.escape(c) for c in map(chr, range(128)) if c not in letters and c != " ")
-        self.words = re.compile(f"{BLANK}+[^{BLANK}{unknown}]*|[^{BLANK}{unknown}]+|[{unknown}]+")
+        # Words end at blanks, at line breaks and other symbols of no piece, and
+        # after letters where a symbol comes that follows no letter in any piece.
+        symbols = {c for c in map(chr, range(128)) if not c.isalnum()}
+        unknown = "".join(map(re.escape, sorted(symbols - letters)))
+        after_letters = {b for piece in whole for a, b in pairwise(piece) if _LETTER.match(a)}
+        ends = "".join(map(re.escape, sorted(symbols - after_letters)))
+        self.words = re.compile(f"{BLANK}*{_LETTER.pattern}++(?=[{BLANK}{ends}]|$)|"
+                                f"{BLANK}*[^{BLANK}{unknown}]+|{BLANK}+|[{unknown}]+")
         self.cache = WordCache(lambda words: [self._packed(w) for w in words], CACHED_WORDS)
 
         self.surface = [b"" if model.is_control(i) else " ⁇ ".encode() if model.is_unknown(i)
@@ -98,24 +106,26 @@ class PieceCodec:
             at = -max(pairs)[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
+    def _longest(self, word: str, at: int) -> int:
+        """The length of the longest piece at a place."""
+        rest = word[at:at + self.longest_piece]
+        return self.begins[rest[:self.matches.longest_prefix(rest)]]
+
     def pieces(self, word: str) -> list[str]:
         """The pieces of a text of known characters, by backtracking."""
-        longest = [0] * (len(word) + 1)
-        for last, length in self.matches.iter(word):
-            longest[last - length + 1] = length         # matches come by their end, so the longest one stays
         failed = bytearray(len(word) + 1)
         found: list[str] = []
-        at, length = 0, longest[0]
+        at, length = 0, self._longest(word, 0)
         while at < len(word):
             while length:
                 piece = word[at:at + length]
                 if not failed[at + length] and (not found or self.fit(found[-1], piece)):
                     break
-                length = self.shorter[piece]
+                length = self.begins[piece[:-1]]
             if length:
                 found.append(piece)
                 at += length
-                length = longest[at]
+                length = self._longest(word, at)
             else:
                 failed[at] = 1
                 length = len(found.pop())
@@ -164,8 +174,18 @@ def encode_column(text: Column | str, model_path: str) -> Column:
         parts = (list(texts[at:at + TEXTS_AT_ONCE]) for at in range(0, len(texts), TEXTS_AT_ONCE))
         return pd.Series([ids for part in parts for ids in codec(model_path).encode(part)], dtype="object")
 
-    # Said to be non-deterministic, it runs once, however often its result is used.
-    return encode.asNondeterministic()(text)
+    return encode(text)
+
+
+def round_trip_column(text: Column | str, model_path: str) -> Column:
+    """A struct of a text's ``ids``, as :func:`encode_column` gives them, and the text ``decoded`` from these."""
+    @F.pandas_udf("ids binary, decoded string")
+    def convert(texts: pd.Series) -> pd.DataFrame:
+        both = codec(model_path)
+        parts = (both.encode(list(texts[at:at + TEXTS_AT_ONCE])) for at in range(0, len(texts), TEXTS_AT_ONCE))
+        return pd.DataFrame([(ids, both.decode(ids)) for part in parts for ids in part], columns=["ids", "decoded"])
+
+    return convert(text)
 
 
 def decode_column(ids: Column | str, model_path: str) -> Column:
@@ -178,10 +198,11 @@ def decode_column(ids: Column | str, model_path: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """``(doc_id, ids, n_tokens)``, one row per row of ``docs``; see :func:`encode_column`.
+    """``(doc_id, ids, n_tokens, decoded)``, one row per row of ``docs``; see :func:`round_trip_column`.
 
     Null and empty texts have the begin and the end id alone.  Repeated rows and
     null ids each get a row.  Only ``doc_id`` and ``text`` are read.
     """
-    encoded = docs.select("doc_id", encode_column("text", model_path).alias("ids"))
-    return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    both = docs.select("doc_id", round_trip_column("text", model_path).alias("both"))
+    return both.select("doc_id", "both.ids", (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"),
+                       "both.decoded")

@@ -59,7 +59,7 @@ def piece_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None =
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = piece_codec.encode_documents(load(spark, root, "documents"), model)
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(piece_codec.decode_column("ids", model).cast("binary"), 256).alias("decoded_sha256"))
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:

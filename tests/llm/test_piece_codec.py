@@ -57,18 +57,20 @@ def test_documents_with_odd_rows(spark, model_path, library):
     texts = [None, "", "same", "same", "x" * 300_000, "word " * 50_000, "\n" * 1000]
     docs = spark.createDataFrame([(None if i == 2 else i // 2, t, "own") for i, t in enumerate(texts)],
                                  "doc_id long, text string, ids string")
-    encoded = piece_codec.encode_documents(docs, model_path)
-    got = encoded.select("doc_id", "ids", "n_tokens", piece_codec.decode_column("ids", model_path).alias("back")).collect()
+    got = piece_codec.encode_documents(docs, model_path).collect()
     expected = [library.encode(t or "", add_bos=True, add_eos=True) for t in texts]
-    assert sorted((unpacked(r["ids"]), r["n_tokens"], r["back"]) for r in got) == sorted(
+    assert sorted((unpacked(r["ids"]), r["n_tokens"], r["decoded"]) for r in got) == sorted(
         (ids, len(ids), t or "") for ids, t in zip(expected, texts))
     assert piece_codec.encode_documents(docs.where("false"), model_path).collect() == []
+    alone = docs.select(piece_codec.encode_column("text", model_path).alias("ids"))
+    again = alone.select("ids", piece_codec.decode_column("ids", model_path).alias("decoded")).collect()
+    assert sorted(map(tuple, again)) == sorted((r["ids"], r["decoded"]) for r in got)
 
 
 def test_query_encodes_each_text_once(spark, data_dir):
     digests = queries.piece_round_trip(spark, os.path.join(data_dir, "sf0.001"))
     plan = digests._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("encode(text") == 1
+    assert plan.count("convert(text") == 1
     text = F.sha2(F.col("text").cast("binary"), 256)
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet")).select("doc_id", text.alias("own"))
     assert digests.join(docs, "doc_id").where("own != decoded_sha256").count() == 0
