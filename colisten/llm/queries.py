@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colisten.llm import (decontamination, line_dedup, packing, piece_codec, quality_classifier, quality_rules,
-                          sentence_dedup, simhash, suffix_dedup, toxicity, url_reputation)
+                          sentence_dedup, simhash, suffix_dedup, toxicity, url_reputation, word_runs)
 from colisten.sources.tables import load
 
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -95,3 +95,17 @@ def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFram
     """What each document loses to 200-byte strings that also start elsewhere."""
     edited = suffix_dedup.remove_repeated_bytes(load(spark, root, "documents"))
     return edited.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_run_digests(docs: DataFrame) -> DataFrame:
+    """What repeats over and over in each document: the run with the most repeats, and digests of the rest."""
+    found = word_runs.collapse_runs(docs)
+    # Runs come by start and period, and only more repeats than before replace the best.
+    best = F.expr("""aggregate(runs, cast(null as struct<start: bigint, length: bigint, period: bigint>),
+        (best, run) -> if(best is null or run.length * best.period > best.length * run.period, run, best))""")
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
