@@ -10,6 +10,7 @@ from colisten.operators import library as lib
 from colisten.session import materialize, remove_materialized, scratch_path
 from colisten.sources import flat, sinks, slices
 from colisten.sources import tables as tb
+from colisten.streaming import store, versions
 
 # Header lines of the lenient export, per table.
 LENIENT_HEADERS = {
@@ -144,6 +145,24 @@ def playlist_history(spark: SparkSession, root: str) -> DataFrame:
     return exports.playlist_history(tb.load(spark, root, "slice_playlists"))
 
 
+def maintain_current_entries(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Entries of each playlist's newest version, after adding the stored export
+    as one more batch to the table at ``path`` (a fresh one below the checkpoint
+    root unless given)."""
+    path = path or scratch_path(spark, "entries")
+    versions.add_entries(tb.load(spark, root, "slice_playlists"), store.latest(spark, path).batch_id + 1, path)
+    return versions.current_entries(spark, path)
+
+
+def maintain_pair_counts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """How many playlists now list two tracks together, after adding the stored
+    export as one more batch to the table at ``path`` (a fresh one below the
+    checkpoint root unless given)."""
+    path = path or scratch_path(spark, "pairs")
+    versions.add_pair_counts(tb.load(spark, root, "slice_playlists"), store.latest(spark, path).batch_id + 1, path)
+    return versions.pair_counts(spark, path)
+
+
 def upsert_playlists_latest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge every exported version into the current playlist table at
     ``target`` (a fresh table below the checkpoint root unless given) and
