@@ -95,3 +95,26 @@ def playlist_history(rows: DataFrame) -> DataFrame:
                     F.lead("modified_at").over(w).alias("valid_to"), "v.name", "v.num_followers", "v.num_tracks",
                     F.size(F.array_except("v.uris", "before")).cast("long").alias("tracks_added"),
                     F.size(F.array_except("before", "v.uris")).cast("long").alias("tracks_removed")))
+
+
+def playlists_as_of(rows: DataFrame, dates: list[str]) -> DataFrame:
+    """``(as_of, pid, modified_at, name, num_followers, num_tracks)`` for each date and playlist that had begun.
+
+    A version holds from its ``modified_at`` until the playlist's next one; rows
+    that share both are told by the smallest ``slice_file``.  Each version is
+    first seen on one date, and each playlist keeps the newest per date seen on.
+    That leaves at most one row per playlist and date, which is good until the
+    next one's date.
+    """
+    kind = rows.schema["modified_at"].dataType
+    asked = F.array_sort(F.array_distinct(F.array(*[F.lit(date).cast(kind) for date in dates])))
+    seen_on = F.size(F.filter(asked, lambda date: date < F.col("modified_at"))) + 1
+    told = F.struct("name", "num_followers", F.size("tracks").alias("num_tracks"))
+    age = F.lit("9999-12-31").cast("timestamp_ntz") - F.col("modified_at").cast("timestamp_ntz")
+    newest = (rows.select("pid", "modified_at", "slice_file", told.alias("told"), age.alias("age"), seen_on.alias("first"))
+              .where(F.col("first") <= F.size(asked))
+              .groupBy("pid", "first").agg(F.min(F.struct("age", "slice_file", "modified_at", "told")).alias("v")))
+    following = F.lead("first").over(Window.partitionBy("pid").orderBy("first"))
+    held = newest.withColumn("last", F.coalesce(following - 1, F.size(asked)))
+    return held.select(F.explode(F.slice(asked, F.col("first"), F.col("last") - F.col("first") + 1)).alias("as_of"),
+                       "pid", "v.modified_at", "v.told.*")

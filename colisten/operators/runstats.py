@@ -8,13 +8,14 @@ before its start still pairs with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 JOB_START = "SparkListenerJobStart"
 JOB_END = "SparkListenerJobEnd"
 TASK_END = "SparkListenerTaskEnd"
 BYTES_PER_MB = 1048576.0
+HOUR_MS = 3600000
 
 
 def job_times(events: DataFrame, order: str = "line_no") -> DataFrame:
@@ -150,3 +151,52 @@ def stage_task_skew(events: DataFrame) -> DataFrame:
             .select("log", "stage_id", "tasks", "median_ms", F.col("slowest.ms").alias("max_ms"),
                     (F.col("slowest.ms") / F.nullif("median_ms", F.lit(0.0))).alias("skew"),
                     (-F.col("slowest.id")).alias("slowest_task_id")))
+
+
+def busy_time(events: DataFrame, order: str = "line_no") -> DataFrame:
+    """``(log, busy_ms, peak_jobs, peak_start)``: how long any job of a log ran, and how many ran at once.
+
+    A sweep over the moments at which jobs start or end: the running total of
+    starts less ends is the number of jobs at work until the next moment.  It is
+    taken in two steps, per hour and within each hour, so the moments of one busy
+    log are spread over many tasks.  Jobs that lack a time, or end no later than
+    they start, never run.
+    """
+    state = run_state(events, order)
+    start, end = F.col("submission_time"), F.col("completion_time")
+
+    def step(moment, change):
+        return F.struct(moment.alias("moment"), F.lit(change).alias("change"))
+
+    # A log without jobs stays as a row without a moment.
+    nothing = F.array(step(F.lit(None).cast("long"), 0))
+    steps = state.select("log", F.inline(F.when(start < end, F.array(step(start, 1), step(end, -1))).otherwise(nothing)))
+    moments = steps.groupBy("log", F.floor(F.col("moment") / HOUR_MS).alias("hour"), "moment").agg(F.sum("change").alias("change"))
+    hours = moments.groupBy("log", "hour").agg(F.sum("change").alias("change"), F.min("moment").alias("opens"))
+    by_hour = Window.partitionBy("log").orderBy("hour")
+    carried = hours.select("log", "hour", F.lead("opens").over(by_hour).alias("next_opens"),
+                           (F.sum("change").over(by_hour) - F.col("change")).alias("before"))
+    # Joined by null-safe equality, as an hour is null where no job ran.
+    joined = moments.join(carried.toDF("_log", "_hour", "next_opens", "before"),
+                          (F.col("log") == F.col("_log")) & F.col("hour").eqNullSafe(F.col("_hour")))
+    within = Window.partitionBy("log", "hour").orderBy("moment")
+    running = joined.select("log", "moment", (F.col("before") + F.sum("change").over(within)).alias("jobs"),
+                            F.coalesce(F.lead("moment").over(within), "next_opens").alias("until"))
+    busy = F.when(F.col("jobs") > 0, F.col("until") - F.col("moment"))
+    peak = F.max(F.struct("jobs", (-F.col("moment")).alias("earliest")))
+    return running.groupBy("log").agg(F.coalesce(F.sum(busy), F.lit(0)).alias("busy_ms"), peak.alias("peak")).select(
+        "log", "busy_ms", F.col("peak.jobs").alias("peak_jobs"),
+        F.when(F.col("peak.jobs") > 0, -F.col("peak.earliest")).alias("peak_start"))
+
+
+def unfinished_jobs(events: DataFrame, limit_ms: int, order: str = "line_no") -> DataFrame:
+    """``(log, job_id, submission_time)`` of jobs that hadn't ended ``limit_ms`` after their start.
+
+    A job whose limit no job start or end of any log has passed yet is left out.
+    """
+    times = F.when(F.col("event") == JOB_START, F.col("submission_time")).when(F.col("event") == JOB_END, F.col("completion_time"))
+    newest = events.where(F.col("job_id").isNotNull()).agg(F.max(times))
+    limit = F.col("submission_time") + F.lit(limit_ms)
+    in_time = F.coalesce(F.col("completion_time") <= limit, F.lit(False))
+    return (job_times(events, order).where(F.col("submission_time").isNotNull() & ~in_time & (newest.scalar() > limit))
+            .select("log", "job_id", "submission_time"))

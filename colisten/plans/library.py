@@ -12,6 +12,9 @@ from colisten.sources import flat, sinks, slices
 from colisten.sources import tables as tb
 from colisten.streaming import store, versions
 
+# The dates on which the library is shown when none are given.
+NEW_YEARS = tuple(f"{year}-01-01 00:00:00" for year in range(2012, 2019))
+
 # Header lines of the lenient export, per table.
 LENIENT_HEADERS = {
     "playlists": ["pid", "name", "numFollowers"],
@@ -145,6 +148,11 @@ def playlist_history(spark: SparkSession, root: str) -> DataFrame:
     return exports.playlist_history(tb.load(spark, root, "slice_playlists"))
 
 
+def playlists_as_of(spark: SparkSession, root: str, dates: list[str] | tuple[str, ...] = NEW_YEARS) -> DataFrame:
+    """Every playlist as it stood on each of ``dates``."""
+    return exports.playlists_as_of(tb.load(spark, root, "slice_playlists"), list(dates))
+
+
 def maintain_current_entries(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Entries of each playlist's newest version, after adding the stored export
     as one more batch to the table at ``path`` (a fresh one below the checkpoint

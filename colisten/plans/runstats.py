@@ -68,3 +68,13 @@ def hourly_shuffle_bytes(spark: SparkSession, root: str) -> DataFrame:
 def stage_task_skew(spark: SparkSession, root: str) -> DataFrame:
     """Per log and stage: median and longest task, their ratio and the slowest task."""
     return ops.stage_task_skew(events(spark, root))
+
+
+def busy_time_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per log: how long at least one job ran, and the most jobs at the same moment."""
+    return ops.busy_time(events(spark, root))
+
+
+def unfinished_jobs(spark: SparkSession, root: str, limit_ms: int = 3_600_000) -> DataFrame:
+    """Jobs that had not ended ``limit_ms`` after their start."""
+    return ops.unfinished_jobs(events(spark, root), limit_ms)
