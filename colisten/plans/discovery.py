@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colisten.operators import communities, embeddings, graph, itemsets, lsh, popularity, recommend
+from colisten.operators import communities, cores, embeddings, graph, itemsets, lsh, popularity, reach, recommend, sequences
+from colisten.session import scratch_path
 from colisten.sources import tables as tb
 
+# Named choices of slice files, by what their names begin with.
+FILE_CHOICES = {"all": [""], "slices": ["library.slice."], "updates": ["library.update."]}
+
 
 def track_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Per track: entry rows and distinct playlists that list it."""
@@ -48,6 +52,25 @@ def association_rules_tracks(spark: SparkSession, root: str) -> DataFrame:
     return itemsets.association_rules(tb.valid_entries(spark, root))
 
 
+def frequent_track_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of two or more tracks that at least half a percent of the curated playlists follow."""
+    return sequences.frequent_track_sequences(tb.load(spark, root, "curated_entries"))
+
+
+def core_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """How deep each track of the curated playlists sits in their dense heart."""
+    return cores.core_tracks(tb.load(spark, root, "curated_entries"))
+
+
+def track_reach_by_files(spark: SparkSession, root: str, path: str | None = None,
+                         choices: dict[str, list[str]] = FILE_CHOICES) -> DataFrame:
+    """Playlists per track in each choice of slice files, estimated from sketches stored at
+    ``path`` (a fresh folder below the checkpoint root unless given)."""
+    path = path or scratch_path(spark, "reach")
+    reach.add_reach_summaries(tb.load(spark, root, "slice_playlists"), path)
+    return reach.track_reach(spark, path, choices)
+
+
 def track_cooccurrence_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of the co-occurrence graph, labelled by the smallest track."""
     return graph.connected_components(tb.valid_entries(spark, root))

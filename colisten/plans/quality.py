@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colisten.operators import cleaning
+from colisten.operators import canonical, cleaning, names
 from colisten.session import scratch_path
 from colisten.sources import flat, sinks
 from colisten.sources import tables as tb
@@ -122,3 +122,13 @@ def export_sorted_csv(df: DataFrame, out: str) -> None:
 def duplicate_track_names(spark: SparkSession, root: str) -> DataFrame:
     """Track URIs whose names match after Unicode, case and space normalisation."""
     return cleaning.duplicate_names(tb.valid_tracks(spark, root))
+
+
+def canonical_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """One row per track of the export and the flat table, chosen by vote."""
+    return canonical.canonical_tracks(tb.load(spark, root, "slice_playlists"), tb.valid_tracks(spark, root))
+
+
+def similar_artist_names(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Pairs of nearly equal artist names, with the URIs that have them."""
+    return names.similar_artist_names(tb.valid_artists(spark, root), threshold)
