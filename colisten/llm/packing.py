@@ -26,65 +26,59 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colisten.llm.word_cache import WordCache
 from colisten.session import materialize
 
 GROUP_PIECES = 100_000
-CACHED_WORDS = 400_000
-_PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
-_tokenizers: dict[str, _WordIds] = {}
+CACHED_WORDS = 250_000
+# Latin letters, then symbols other than the apostrophe, which may belong to a contraction.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+_word_ids: dict[str, WordCache] = {}
 
 
-class _WordIds(dict):
-    """Little-endian 32-bit ids of each blank-separated word, encoded once."""
+class _WordEncoder:
+    """Little-endian 32-bit ids of blank-separated words."""
 
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-        # Most words are ASCII letters and perhaps a stop or comma.  Where the
-        # tokenizer only lower-cases and splits these, its model alone will do.
-        self.plain = all(self._by_model(w) == self._by_tokenizer([w])[0] for w in ("Word,", "IT.", "tokens"))
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        # Most words are letters and perhaps some symbols.  Where the tokenizer only
+        # lower-cases these, splits letters from symbols and writes each character in a
+        # way of its own, its model alone will do.
+        letters = "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+        splitter = self.tokenizer.pre_tokenizer
+        self.written = str.maketrans({c: splitter.pre_tokenize_str(c)[0][0] for c in letters}) if splitter else {}
+        samples = ["Word,", "IT.", "tokens", "###", "naïveté&&&", letters]
+        self.plain = all(self._by_model(*_PLAIN.fullmatch(w).groups()) == self._by_tokenizer([w])[0] for w in samples)
 
     def _by_tokenizer(self, words: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch(words, add_special_tokens=False)
         return [np.asarray(e.ids, "<u4").tobytes() for e in encoded]
 
-    def _by_model(self, word: str) -> bytes:
-        parts = _PLAIN.fullmatch(word.lower()).groups()
+    def _by_model(self, letters: str, symbols: str) -> bytes:
+        parts = (letters.lower().translate(self.written), symbols)
         ids = [t.id for part in parts if part for t in self.tokenizer.model.tokenize(part)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def learn(self, words: set[bytes]) -> None:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        other = []
-        for raw in words:
-            if raw not in self:
-                word = raw.decode("utf-8", "replace")
-                if self.plain and _PLAIN.fullmatch(word):
-                    self[raw] = self._by_model(word)
-                else:
-                    other.append(raw)
-        self.update(zip(other, self._by_tokenizer([w.decode("utf-8", "replace") for w in other])))
-
-
-def _word_ids(path: str) -> _WordIds:
-    if path not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        _tokenizers[path] = _WordIds(Tokenizer.from_file(path))
-    return _tokenizers[path]
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        texts = [word.decode("utf-8", "replace") for word in words]
+        plain = [_PLAIN.fullmatch(text) if self.plain else None for text in texts]
+        others = iter(self._by_tokenizer([text for text, match in zip(texts, plain) if not match]))
+        return [self._by_model(*match.groups()) if match else next(others) for match in plain]
 
 
 def encode(texts: list[str | None], path: str, end_id: int) -> list[bytes]:
     """Token ids of each text, then ``end_id``, as little-endian 32-bit numbers.
 
     The tokenizer must treat blank-separated words on their own, as one with
-    word-end marks that drops white space does; each distinct word is then
-    encoded once.
+    word-end marks that drops white space does; words in use are then encoded
+    once.
     """
-    ids, end = _word_ids(path), np.asarray([end_id], "<u4").tobytes()
+    if path not in _word_ids:
+        _word_ids[path] = WordCache(_WordEncoder(path), CACHED_WORDS)
     split = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
-    ids.learn(set().union(*split))
+    ids, end = _word_ids[path].results(set().union(*split)), np.asarray([end_id], "<u4").tobytes()
     return [b"".join(map(ids.__getitem__, words)) + end for words in split]
 
 

@@ -137,6 +137,22 @@ def fingerprint_links(fps: DataFrame, max_distance: int = 2) -> DataFrame:
     return pairs.mapInPandas(_compare_tiles(max_distance), "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """``(doc_id, text_hash, fp, first)`` per row; ``first`` is the row its group is known by.
+
+    That is the one with the smallest ``doc_id``, nulls last, then the smallest hash.
+    """
+    marked, _ = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                        fingerprint_column("text", shingle_words).alias("fp")), "simhash-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), F.col("doc_id").alias("id"), "text_hash")
+    classes = marked.groupBy("fp").agg(F.min(place).alias("first"))
+    groups = connected_components(fingerprint_links(classes, max_distance), "a", "b")
+    rooted = (classes.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
+              .select("fp", "first", F.coalesce("component", "fp").alias("root")))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return marked.join(rooted.drop("first").join(smallest, "root").select("fp", "first"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``(doc_id, fp, component_id)``, one row per row of ``docs``.
 
@@ -146,29 +162,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     a row; null ids never become a component's id unless it has no other.
     Only ``doc_id`` and ``text`` are read, so other columns may have any name.
     """
-    marked, _ = materialize(docs.select("doc_id", fingerprint_column("text", shingle_words).alias("fp")),
-                            "simhash-documents")
-    classes = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(fingerprint_links(classes, max_distance), "a", "b")
-    rooted = (classes.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
-              .select("fp", "first_id", F.coalesce("component", "fp").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = rooted.join(smallest, "root").select("fp", "component_id")
-    return marked.join(components, "fp").select("doc_id", "fp", "component_id")
+    return _grouped(docs, shingle_words, max_distance).select("doc_id", "fp", F.col("first.id").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the smallest ``doc_id``.
 
-    Rows that repeat the kept id are reduced to one.  A group whose ids are
-    all null keeps one of its rows.
+    Rows are told apart by id and text, so unrelated texts that share an id, or
+    have none, all stay.  Rows that repeat both are reduced to one.
     """
-    groups, _ = materialize(near_duplicates(docs, shingle_words, max_distance), "simhash-groups")
-    same = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    repeated = (groups.where(same).groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows"))
-                .where("_rows > 1").select("_id"))
-    # Few documents go, so only their ids meet the texts.
-    others = groups.where(~same).select(F.col("doc_id").alias("_id")).distinct().unionByName(repeated)
-    single = docs.join(others, docs["doc_id"].eqNullSafe(others["_id"]), "left_anti")
-    one_each = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["_id"]), "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(one_each)
+    groups, _ = materialize(_grouped(docs, shingle_words, max_distance), "simhash-groups")
+    keys = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")]
+    first = F.col("doc_id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    repeated = groups.where(first).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows")
+
+    def of(others: DataFrame):
+        return docs["doc_id"].eqNullSafe(others["_id"]) & (F.xxhash64(docs["text"]) == others["_hash"])
+
+    # Few documents go, so only their keys meet the texts.
+    gone = groups.where(~first).select(*keys).distinct().unionByName(repeated)
+    single = docs.join(gone, of(gone), "left_anti")
+    return single.unionByName(docs.join(repeated, of(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
