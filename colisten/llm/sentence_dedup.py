@@ -28,47 +28,73 @@ from colisten.session import materialize
 MIN_SENTENCES = 2
 MIN_WORDS = 20
 CUT_WORDS = 10
+_BASE = 0x9E3779B97F4A7C15      # any large odd number
 
 _WORD = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+[ \t\n\r\f\v]*")
 
 
-def sentence_parts(text: str) -> tuple[list[str], np.ndarray]:
-    """Parts that join to ``text``, and the number of each sentence's first part, then of all parts."""
-    sentences = [_WORD.findall(s) or [s] for s in split_sentences(text)]
-    words = list(chain.from_iterable(sentences))
-    sizes = np.fromiter(map(len, sentences), np.int64, len(sentences))
+def _word_hashes(sentences: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Words per sentence, and a hash of each lower-cased word; a blank sentence is one word of hash 0."""
+    words = [s.lower().encode("utf-8", "surrogatepass").split() or [b""] for s in sentences]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(words)), np.uint64, int(sizes.sum()))
+    hashes[hashes == xxh64_intdigest(b"")] = 0
+    return sizes, hashes
+
+
+def _cuts(sizes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every part and then the end; of these, which begin a sentence."""
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    cuts = starts
-    if len(sizes) and sizes.max() >= CUT_WORDS:
-        hashes = np.fromiter((xxh64_intdigest(w.strip().lower().encode("utf-8", "surrogatepass")) for w in words),
-                             np.uint64, len(words))
-        n = len(words) - CUT_WORDS + 1
-        least, at = hashes[:n].copy(), np.arange(n)
-        for k in range(1, CUT_WORDS):
-            less = np.flatnonzero(hashes[k:k + n] < least)
-            least[less], at[less] = hashes[less + k], less + k
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        cuts = np.unique(np.concatenate([starts, at[owner[:n] == owner[CUT_WORDS - 1:]] + 1]))
-    bounds = cuts.tolist()
-    return ["".join(words[a:b]) for a, b in zip(bounds, bounds[1:])], np.searchsorted(cuts, starts)
+    if not len(sizes) or sizes.max() < CUT_WORDS:
+        return starts, np.arange(len(starts))
+    n = len(hashes) - CUT_WORDS + 1
+    least, at = hashes[:n].copy(), np.arange(n)
+    for k in range(1, CUT_WORDS):
+        less = np.flatnonzero(hashes[k:k + n] < least)
+        least[less], at[less] = hashes[less + k], less + k
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    first = np.zeros(len(hashes) + 1, bool)
+    first[starts] = True
+    first[at[owner[:n] == owner[CUT_WORDS - 1:]] + 1] = True
+    cuts = np.flatnonzero(first)
+    return cuts, np.searchsorted(cuts, starts)
+
+
+def sentence_parts(text: str) -> list[str]:
+    """The parts of a text, in order; joined, they are ``text`` again."""
+    sentences = split_sentences(text)
+    cuts = _cuts(*_word_hashes(sentences))[0].tolist()
+    words = [word for s in sentences for word in _WORD.findall(s) or [s]]
+    return ["".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The powers 0 to ``n`` of ``base``, modulo 2^64."""
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
 
 def sentence_runs(text: str | None, min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first part and end of every run; case and white space don't count."""
-    texts, firsts = sentence_parts(text or "")
-    parts = [s.lower().encode("utf-8", "surrogatepass").split() for s in texts]
-    total = np.concatenate([[0], np.cumsum([len(s) for s in parts], dtype=np.int64)])
-    words = [w for s in parts for w in s]
+    sizes, hashes = _word_hashes(split_sentences(text or ""))
+    cuts, firsts = _cuts(sizes, hashes)
+    number = np.concatenate([[0], np.cumsum(hashes != 0)])      # words before each place
+    total = number[cuts]
     runs = []
-    for places in (np.arange(len(parts) + 1), firsts):
+    for places in (np.arange(len(cuts)), firsts):
         order = np.arange(len(places) - 1)
         ends = np.maximum(np.searchsorted(total[places], total[places[:-1]] + min_words), order + min_sentences)
         whole = ends < len(places)
-        runs.append(np.stack([places[:-1][whole], places[ends[whole]]], axis=1))
-    starts, ends = np.unique(np.concatenate(runs), axis=0).T
-    hashes = np.fromiter((xxh64_intdigest(b" ".join(words[a:b]))
-                          for a, b in zip(total[starts].tolist(), total[ends].tolist())), np.uint64, len(starts))
-    return hashes.view(np.int64), starts.astype(np.int32), ends.astype(np.int32)
+        runs.append(places[:-1][whole] * len(cuts) + places[ends[whole]])
+    starts, ends = np.divmod(np.unique(np.concatenate(runs)), len(cuts))
+    # A run's hash is a polynomial in its words' hashes, modulo 2^64: a difference of
+    # sums from the beginning, shifted back by the inverse power of where it starts.
+    powers, back = _powers(_BASE, number[-1]), _powers(pow(_BASE, -1, 1 << 64), number[-1])
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[number[:-1]], out=sums[1:])
+    found = (sums[cuts[ends]] - sums[cuts[starts]]) * back[total[starts]]
+    return found.view(np.int64), starts.astype(np.int32), ends.astype(np.int32)
 
 
 def repeated_sentences(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
@@ -80,13 +106,15 @@ def repeated_sentences(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_
 
     keyed = docs.select(document_key().alias("doc"), read("text").alias("runs"))
     found, _ = materialize(keyed.select("doc", "runs.*"), "sentence-runs")
-    runs = found.select("doc", F.inline(F.arrays_zip("run", "start", "end")))
-    place = F.struct("doc", "start")
-    first = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where(F.col("first") != F.col("last")).select("run", "first"))
+    found = found.select("doc", F.inline(F.arrays_zip("run", "start", "end")))
+    runs = found.select("run", F.struct("doc", "start", "end").alias("place"))
+    # Most runs occur once; only the others' places are compared.
+    repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
+    again = runs.join(repeated, "run", "left_semi")
+    first = again.groupBy("run").agg(F.min("place").alias("first"))
     # A document's own runs overlap, so its part numbers are a set of bounded size.
-    return (runs.join(first, "run").where(F.struct("doc", "start") > F.col("first"))
-            .select("doc", F.explode(F.sequence("start", F.col("end") - 1)).alias("part"))
+    return (again.join(first, "run").where(F.col("place") > F.col("first"))
+            .select("place.doc", F.explode(F.sequence("place.start", F.col("place.end") - 1)).alias("part"))
             .groupBy("doc").agg(F.collect_set("part").alias("gone")))
 
 
@@ -98,4 +126,4 @@ def remove_repeated_sentences(docs: DataFrame, min_sentences: int = MIN_SENTENCE
     are one document and are treated alike.
     """
     gone, _ = materialize(repeated_sentences(docs, min_sentences, min_words), "repeated-sentences")
-    return cut_parts(docs, gone, lambda text: sentence_parts(text)[0], "")
+    return cut_parts(docs, gone, sentence_parts, "")

@@ -48,7 +48,7 @@ def test_only_the_first_place_keeps_a_passage(spark):
 def test_sentences_join_to_the_text():
     for text in ("", "a", " a. b\n\n c?! d", "\n\n", "one.two three . \n"):
         assert "".join(split_sentences(text)) == text
-        assert "".join(sd.sentence_parts(text)[0]) == text
+        assert "".join(sd.sentence_parts(text)) == text
 
 
 def test_passages_inside_long_sentences_are_found(spark):
