@@ -99,22 +99,25 @@ def sentence_runs(text: str | None, min_sentences: int, min_words: int) -> tuple
 
 def repeated_sentences(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc, gone)``: numbers of the parts to remove, for documents that have any."""
-    @F.pandas_udf("run array<long>, start array<int>, end array<int>")
+    @F.pandas_udf("run array<long>, span array<long>")
     def read(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([sentence_runs(t, min_sentences, min_words) for t in texts],
-                            columns=["run", "start", "end"])
-
-    keyed = docs.select(document_key().alias("doc"), read("text").alias("runs"))
-    found, _ = materialize(keyed.select("doc", "runs.*"), "sentence-runs")
-    found = found.select("doc", F.inline(F.arrays_zip("run", "start", "end")))
-    runs = found.select("run", F.struct("doc", "start", "end").alias("place"))
+        found = (sentence_runs(t, min_sentences, min_words) for t in texts)
+        return pd.DataFrame([(runs, starts.astype(np.int64) << 32 | ends) for runs, starts, ends in found],
+                            columns=["run", "span"])
+
+    found, _ = materialize(docs.select(document_key().alias("doc"), read("text").alias("runs")).select("doc.*", "runs.*"),
+                           "sentence-runs")
+    # Plain columns, and a run's first part and end in one number: very many of these rows travel.
+    runs = found.select("id", "text_hash", F.inline(F.arrays_zip("run", "span")))
     # Most runs occur once; only the others' places are compared.
     repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
     again = runs.join(repeated, "run", "left_semi")
-    first = again.groupBy("run").agg(F.min("place").alias("first"))
+    place = F.struct("id", "text_hash", "span")
+    first = again.groupBy("run").agg(F.min(place).alias("first"))
+    parts = F.sequence(F.shiftright("span", 32), F.col("span").bitwiseAND(F.lit(2**32 - 1)) - 1).cast("array<int>")
     # A document's own runs overlap, so its part numbers are a set of bounded size.
-    return (again.join(first, "run").where(F.col("place") > F.col("first"))
-            .select("place.doc", F.explode(F.sequence("place.start", F.col("place.end") - 1)).alias("part"))
+    return (again.join(first, "run").where(place > F.col("first"))
+            .select(F.struct("id", "text_hash").alias("doc"), F.explode(parts).alias("part"))
             .groupBy("doc").agg(F.collect_set("part").alias("gone")))
 
 
