@@ -30,7 +30,7 @@ from colisten.llm.word_cache import WordCache
 from colisten.session import materialize
 
 GROUP_PIECES = 100_000
-CACHED_WORDS = 250_000
+CACHED_WORDS = 120_000
 # Latin letters, then symbols other than the apostrophe, which may belong to a contraction.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 _word_ids: dict[str, WordCache] = {}
