@@ -20,6 +20,8 @@ import math
 import os
 import re
 import struct
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,10 +32,9 @@ from colisten.llm.word_cache import WordCache
 from colisten.session import materialize
 
 GROUP_PIECES = 100_000
-CACHED_WORDS = 120_000
+CACHED_WORDS = 250_000
 # Latin letters, then symbols other than the apostrophe, which may belong to a contraction.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
-_word_ids: dict[str, WordCache] = {}
 
 
 class _WordEncoder:
@@ -68,29 +69,35 @@ class _WordEncoder:
         return [self._by_model(*match.groups()) if match else next(others) for match in plain]
 
 
-def encode(texts: list[str | None], path: str, end_id: int) -> list[bytes]:
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _WordEncoder:
+    return _WordEncoder(path)
+
+
+def encode(texts: list[str | None], ids: WordCache, end_id: int) -> list[bytes]:
     """Token ids of each text, then ``end_id``, as little-endian 32-bit numbers.
 
-    The tokenizer must treat blank-separated words on their own, as one with
-    word-end marks that drops white space does; words in use are then encoded
-    once.
+    The tokenizer behind ``ids`` must treat blank-separated words on their own,
+    as one with word-end marks that drops white space does; words in use are
+    then encoded once.
     """
-    if path not in _word_ids:
-        _word_ids[path] = WordCache(_WordEncoder(path), CACHED_WORDS)
     split = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
-    ids, end = _word_ids[path].results(set().union(*split)), np.asarray([end_id], "<u4").tobytes()
-    return [b"".join(map(ids.__getitem__, words)) + end for words in split]
+    found, end = ids.results(set().union(*split)), np.asarray([end_id], "<u4").tobytes()
+    return [b"".join(map(found.__getitem__, words)) + end for words in split]
 
 
 def piece_column(text: Column | str, tokenizer_path: str, capacity: int, end_id: int = 0) -> Column:
     """The pieces of a text, each a binary of little-endian 32-bit ids."""
     @F.pandas_udf("array<binary>")
-    def cut(texts: pd.Series) -> pd.Series:
-        step, result = 4 * capacity, []
-        for at in range(0, len(texts), 128):
-            for ids in encode(list(texts[at:at + 128]), tokenizer_path, end_id):
-                result.append([ids] if len(ids) <= step else [ids[a:a + step] for a in range(0, len(ids), step)])
-        return pd.Series(result)
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # Words are remembered for one task: the worker process then serves other jobs, which need the memory.
+        ids, step = WordCache(_encoder(tokenizer_path), CACHED_WORDS), 4 * capacity
+        for texts in batches:
+            result = []
+            for at in range(0, len(texts), 128):
+                for found in encode(list(texts[at:at + 128]), ids, end_id):
+                    result.append([found[a:a + step] for a in range(0, len(found), step)])
+            yield pd.Series(result)
 
     return cut(text)
 
