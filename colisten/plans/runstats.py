@@ -30,6 +30,13 @@ def run_statistics_files(spark: SparkSession, path: str) -> DataFrame:
     return ops.run_statistics(eventlogs.read_event_logs(spark, path))
 
 
+def merge_rolled_event_logs(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Restore one ordered log per run in ``out`` from rolled parts; returns its lines ``(log, line_no, line)``."""
+    lines = eventlogs.read_rolled_logs(spark, path)
+    eventlogs.write_event_logs(lines, out)
+    return lines
+
+
 def job_time_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per log: summed durations of finished jobs and the number of started jobs."""
     return ops.job_time_stats(events(spark, root))

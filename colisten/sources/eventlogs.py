@@ -1,12 +1,16 @@
-"""Spark event logs: one JSON object per line, one file per application run."""
+"""Spark event logs: one JSON object per line, in one file or many rolled parts per application run."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from colisten import schemas
+from colisten.session import materialize
+
+# Number and log of a rolled part, before the ending of a compressed one.
+_PART_NAME = r"^events_(\d+)_(.+?)(?:\.(?:gz|bz2|deflate|lz4|snappy|zst))?$"
 
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -45,8 +49,7 @@ def read_event_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
     ``log`` is the file name.  ``line_no`` orders the lines of one file: it
     is the split's byte offset and the line's place in the split, packed in
     a struct, so the order is known without funnelling a file through one
-    task.  Logs must be plain files (the event logger's rolling and
-    compression options off).
+    task.  For logs in rolled parts, see :func:`read_rolled_logs`.
     """
     text = spark.read.text(path)
     lines = text.select(
@@ -57,6 +60,42 @@ def read_event_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return parse_lines(lines)
 
 
+def read_rolled_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``(log, line_no, line)`` from rolled logs: folders of parts ``events_1_LOG``, ``events_2_LOG`` and so on.
+
+    Parts follow each other by number and may be compressed; other files are
+    ignored.  ``line_no`` counts a log's lines from 1 across its parts.  Only the
+    line counts of file splits are added up in order, so the lines of a log are
+    numbered in parallel.  A line that is not one JSON object fails the job.
+    """
+    name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+    text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "events_*")
+            .text(path, lineSep="\n").where(name.rlike(_PART_NAME)))
+    # Written once, so that both uses below see the same row numbers.
+    lines, _ = materialize(text.select(
+        F.regexp_extract(name, _PART_NAME, 2).alias("log"),
+        F.regexp_extract(name, _PART_NAME, 1).cast("long").alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line")), "rolled-lines")
+    split = ["log", "part", "block"]
+    earlier = Window.partitionBy("log").orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (lines.groupBy(*split).agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+              .select(*split, (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift")))
+    checked = parse_lines(lines.withColumn("text", F.col("line"))).select(*split, "row", "text")
+    return checked.join(starts, split).select(
+        "log", (F.col("row") + F.col("shift")).alias("line_no"), F.col("text").alias("line"))
+
+
+def write_event_logs(lines: DataFrame, path: str) -> None:
+    """Write ``(log, line_no, line)`` as one plain JSON-lines log per run, in a folder ``log=LOG``.
+
+    The folder's files, by name, hold the lines in order; a long log has several.
+    """
+    (lines.repartitionByRange("log", "line_no").sortWithinPartitions("log", "line_no")
+     .select("log", "line").write.partitionBy("log").text(path))
+
+
 def event_lines_table(lines: DataFrame) -> DataFrame:
     """Parsed stored log lines (``log, line_no, line``)."""
     return parse_lines(lines.select("log", "line_no", "line"))

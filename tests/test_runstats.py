@@ -1,5 +1,7 @@
 """Run statistics from event-log files and from stored log lines."""
 
+import glob
+import gzip
 import json
 import os
 
@@ -96,3 +98,32 @@ def test_line_order_survives_split_files(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert rows == [("app-9", 50, 1, 0.0, 40)]
+
+
+def write_rolled(folder, parts):
+    """Write made-up parts ``{number: text}`` of a log "app.1"; even ones are compressed."""
+    os.makedirs(f"{folder}/app.1")
+    open(f"{folder}/app.1/appstatus_app.1", "w").close()
+    for number, text in parts.items():
+        ending, opener = (".gz", gzip.open) if number % 2 == 0 else ("", open)
+        with opener(f"{folder}/app.1/events_{number}_app.1{ending}", "wb") as f:
+            f.write(text.encode())
+
+
+def test_rolled_logs_become_one_ordered_log(spark, scratch):
+    lines = [f'{{"Event": "é{i}",  "Job ID":{i}}}' for i in range(300)]
+    write_rolled(f"{scratch}/in", {n + 1: "".join(x + "\n" for x in lines[25 * n:25 * n + 25]) for n in range(12)})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        merged = jobs.merge_rolled_event_logs(spark, f"{scratch}/in", f"{scratch}/out")
+        assert sorted(map(tuple, merged.collect())) == [("app.1", i + 1, x) for i, x in enumerate(lines)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    files = sorted(glob.glob(f"{scratch}/out/log=app.1/part-*"))
+    assert "".join(open(f, encoding="utf-8").read() for f in files).splitlines() == lines
+
+
+def test_broken_line_in_rolled_log_fails(spark, scratch):
+    write_rolled(scratch, {1: '{"Event": "a\nb"}\n'})
+    with pytest.raises(Exception, match="JSON|MALFORMED"):
+        eventlogs.read_rolled_logs(spark, scratch).collect()
