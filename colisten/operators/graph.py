@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colisten.operators import components
+from colisten.operators import components, pairing
 from colisten.operators.itemsets import memberships
 from colisten.session import materialize, remove_materialized
 
@@ -51,11 +51,13 @@ def pagerank(entries: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_iterations: int = 300) -> DataFrame:
     """``(track_uri, rank)`` on the weighted co-occurrence graph; ranks sum to 1.
 
-    Nodes are the tracks that share a playlist with another track.  The
-    iteration starts from the walk's stationary distribution ``W / sum W``
-    and stops once the summed absolute change over one iteration drops
-    below ``tol``; ranks that have not settled after ``max_iterations`` are an
-    error.
+    Nodes are the tracks that share a playlist with another track.  With
+    ``x = rank / W``, the ranks solve ``W x - damping * w x = (1 - damping) / N``.
+    The weights ``w`` are symmetric, so conjugate gradients find ``x`` in far fewer
+    rounds than repeated walks.  The search starts from the walk's stationary
+    distribution ``W / sum W`` and stops once one more step of the walk would
+    change the ranks by less than ``tol`` in all; ranks that have not settled
+    after ``max_iterations`` are an error.
     """
     spark = entries.sparkSession
     member = memberships(entries)
@@ -63,36 +65,46 @@ def pagerank(entries: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     shared, shared_path = materialize(
         member.join(sizes.where(F.col("n") >= 2), "pid").select("pid", "track_uri", "n"),
         "pagerank-members")
-    nodes = (shared.groupBy("track_uri")
+    ids, playlists = pairing.track_ids(shared), pairing.dense_ids(shared, "pid", "playlist")
+    numbered, numbered_path = materialize(
+        shared.join(ids, "track_uri").join(playlists, "pid").select("playlist", "tid", "n"), "pagerank-numbered")
+    nodes = (numbered.groupBy("tid")
              .agg(F.sum(F.col("n") - 1).cast("double").alias("W"),
                   F.count(F.lit(1)).cast("double").alias("deg")))
     stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.sum("W").alias("w")).first()
     count, total_w = stats["n"], stats["w"]
     if count == 0:
         remove_materialized(spark, shared_path)
+        remove_materialized(spark, numbered_path)
         return spark.createDataFrame([], "track_uri string, rank double")
-    base = (1.0 - damping) / count
-    ranks, ranks_path = materialize(
-        nodes.select("track_uri", "W", "deg", (F.col("W") / F.lit(total_w)).alias("rank")),
+    by_track = pairing.dealt_by(numbered.select("tid", "playlist"), "tid")
+    by_playlist = pairing.dealt_by(numbered.select("playlist", "tid"), "playlist")
+    # ``rest`` is what the equation lacks at ``x``, ``step`` the direction of the next change.
+    rest = F.lit((1.0 - damping) / count) - F.lit((1.0 - damping) / total_w) * F.col("W")
+    state, path = materialize(
+        nodes.select("tid", "W", "deg", F.lit(1.0 / total_w).alias("x"), rest.alias("rest"), (rest / F.col("W")).alias("step")),
         "pagerank-ranks")
+    left, size = state.agg(F.sum(F.abs("rest")), F.sum(F.col("rest") * F.col("rest") / F.col("W"))).first()
     for _ in range(max_iterations):
-        contrib = ranks.select("track_uri", (F.col("rank") / F.col("W")).alias("c"))
-        flows = (shared.select("pid", "track_uri").join(contrib, "track_uri")
-                 .groupBy("pid").agg(F.sum("c").alias("S")))
-        inflow = (shared.select("pid", "track_uri").join(flows, "pid")
-                  .groupBy("track_uri").agg(F.sum("S").alias("in")))
-        new = (ranks.join(inflow, "track_uri")
-               .select("track_uri", "W", "deg", "rank",
-                       (F.lit(base) + F.lit(damping) * (F.col("in") - F.col("deg") * F.col("rank") / F.col("W")))
-                       .alias("next")))
-        new, new_path = materialize(new, "pagerank-ranks")
-        remove_materialized(spark, ranks_path)
-        ranks_path = new_path
-        delta = new.agg(F.sum(F.abs(F.col("next") - F.col("rank")))).first()[0]
-        ranks = new.select("track_uri", "W", "deg", F.col("next").alias("rank"))
-        if delta < tol:
+        if left < tol:
             break
+        flows = by_track.join(state.select("tid", "step"), "tid").groupBy("playlist").agg(F.sum("step").alias("S"))
+        inflow = by_playlist.join(flows, "playlist").groupBy("tid").agg(F.sum("S").alias("in"))
+        turned = F.col("W") * F.col("step") - F.lit(damping) * (F.col("in") - F.col("deg") * F.col("step"))
+        state, new_path = materialize(
+            state.join(inflow, "tid").select(*state.columns, turned.alias("turned")), "pagerank-ranks")
+        remove_materialized(spark, path)
+        path = new_path
+        length = size / state.agg(F.sum(F.col("step") * F.col("turned"))).first()[0]
+        rest = F.col("rest") - F.lit(length) * F.col("turned")
+        before = size
+        left, size = state.agg(F.sum(F.abs(rest)), F.sum(rest * rest / F.col("W"))).first()
+        state = state.select("tid", "W", "deg", (F.col("x") + F.lit(length) * F.col("step")).alias("x"), rest.alias("rest"),
+                             (rest / F.col("W") + F.lit(size / before) * F.col("step")).alias("step"))
     else:
-        raise RuntimeError(f"ranks still move by {delta} after {max_iterations} rounds")
+        raise RuntimeError(f"ranks would still move by {left} after {max_iterations} rounds")
+    for kept in (by_track, by_playlist):
+        kept.unpersist()
     remove_materialized(spark, shared_path)
-    return ranks.select("track_uri", "rank")
+    remove_materialized(spark, numbered_path)
+    return state.join(ids, "tid").select("track_uri", (F.col("x") * F.col("W")).alias("rank"))

@@ -125,6 +125,15 @@ def test_pagerank_matches_dense_power_iteration(spark, small):
         assert got[t] == pytest.approx(rank[i], rel=1e-6, abs=1e-12)
 
 
+def test_pagerank_settles_in_few_rounds(spark):
+    # Two made-up groups of playlists with a single track in common: walks cross over rarely.
+    rows = [(f"{side}{p}", f"{side}{(p + i) % 12}", i) for side in "ab" for p in range(12) for i in range(3)]
+    entries = spark.createDataFrame([*rows, ("both", "a0", 0), ("both", "b0", 1)], "pid string, track_uri string, pos int")
+    ranks = {r["track_uri"]: r["rank"] for r in graph.pagerank(entries, max_iterations=20).collect()}
+    assert sum(ranks.values()) == pytest.approx(1.0)
+    assert ranks["a0"] == pytest.approx(ranks["b0"]) and ranks["a0"] == max(ranks.values())
+
+
 def test_sketches_within_tolerance(spark, small):
     entries, transactions, rows = small
     exact = collections.defaultdict(set)
