@@ -2,6 +2,7 @@
 
 import os
 
+from colisten.operators import cleaning
 from colisten.schemas import ENTRY_FIELDS, PLAYLIST_FIELDS, TRACK_FIELDS
 from colisten.sources import flat
 
@@ -152,3 +153,11 @@ def test_quarantine_splits_csv_tables(spark, scratch):
                    ("entries", "pid", "bad_int")]
     clean = spark.read.schema("pid string, track_uri string, pos int").csv(os.path.join(out, "entries"))
     assert sorted(tuple(r) for r in clean.collect()) == [("1", "t1", 0), ("1", "t2", 1)]
+
+
+def test_references_are_counted_before_they_meet_the_keys(spark):
+    referring = spark.createDataFrame([("gone",)] * 3 + [("here",), ("Here",)], "ref string")
+    found = cleaning.orphans(referring, "ref", spark.createDataFrame([("here",)] * 2, "key string"), "key", "made_up")
+    assert {tuple(r) for r in found.collect()} == {("made_up", "gone", 3), ("made_up", "Here", 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftAnti") < plan.index("Aggregate")
