@@ -6,6 +6,9 @@ each name's pieces from the rarest to the most common.  Names of at least this
 similarity then share a piece among the first few of both, whose number follows
 from the name's size.  So common pieces bring names together only where a name has
 little else.
+
+Names travel to each of their first pieces with all their pieces, as numbers.  They
+are compared where they meet, and only similar pairs go on from there.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colisten.functions.text import name_key
+from colisten.operators.cleaning import with_sequence
+from colisten.operators.pairing import dense_ids
 from colisten.session import materialize
 
 PIECE = 3
@@ -29,24 +34,27 @@ def similar_names(names: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``(name_a, name_b, similarity)`` for each pair of the distinct, non-empty ``name`` values, ``name_a < name_b``."""
     pieces = names.select("name", name_pieces("name").alias("pieces"))
     each = pieces.select("name", F.explode("pieces").alias("piece"))
-    common = each.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
-    ranked = (each.join(common, "piece").groupBy("name")
-              .agg(F.array_sort(F.collect_list(F.struct("n", "piece"))).alias("ranked"))
-              .select("name", F.col("ranked.piece").alias("pieces"), F.size("ranked").alias("size")))
-    ranked, _ = materialize(ranked, "name-pieces")
+    common = each.groupBy("piece").agg(F.count(F.lit(1)).alias("n")).orderBy("n", "piece")
+    rarity = with_sequence(common, [F.col("n"), F.col("piece")]).select("piece", F.col("seq").cast("int").alias("place"))
+    ranked = each.join(rarity, "piece").groupBy("name").agg(F.array_sort(F.collect_list("place")).alias("pieces"))
+    ids = dense_ids(names, "name", "id")
+    ranked, _ = materialize(ranked.join(ids, "name").select("id", "pieces"), "name-pieces")
     # A partner shares at least threshold * size pieces, so one of them comes before the last of that many.
-    first = F.slice("pieces", F.lit(1), (F.col("size") - F.ceil(F.col("size") * threshold) + 1).cast("int"))
-    marked = ranked.select("name", "size", F.explode(first).alias("piece"))
-    a = marked.toDF("name_a", "size_a", "piece")
-    b = marked.toDF("name_b", "size_b", "piece")
-    alike = (F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold) & (F.col("name_a") < F.col("name_b"))
-    pairs = a.join(b, "piece").where(alike).select("name_a", "name_b").distinct()
-    both = (pairs.join(ranked.select(F.col("name").alias("name_a"), F.col("pieces").alias("pieces_a")), "name_a")
-            .join(ranked.select(F.col("name").alias("name_b"), F.col("pieces").alias("pieces_b")), "name_b")
-            .select("name_a", "name_b", F.size(F.array_intersect("pieces_a", "pieces_b")).alias("shared"),
-                    (F.size("pieces_a") + F.size("pieces_b")).alias("total")))
-    similarity = F.col("shared") / (F.col("total") - F.col("shared"))
-    return both.select("name_a", "name_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+    size = F.size("pieces")
+    first = F.slice("pieces", F.lit(1), (size - F.ceil(size * threshold) + 1).cast("int"))
+    marked = ranked.select("id", "pieces", F.explode(first).alias("piece"))
+    size_a, size_b = F.size("pieces_a"), F.size("pieces_b")
+    alike = (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * threshold) & (F.col("a") < F.col("b"))
+    # Exploding a single list makes sure that it is computed once per pair, after the cheap tests.
+    met = (marked.toDF("a", "pieces_a", "piece").join(marked.toDF("b", "pieces_b", "piece").hint("merge"), "piece").where(alike)
+           .select("a", "b", "piece", (size_a + size_b).alias("total"),
+                   F.explode(F.array(F.array_intersect("pieces_a", "pieces_b"))).alias("both")))
+    shared = F.size("both")
+    # A pair meets at each piece that is among the first of both; the rarest one counts.
+    similar = (met.where(F.col("both")[0] == F.col("piece"))
+               .select("a", "b", (shared / (F.col("total") - shared)).alias("similarity")).where(F.col("similarity") >= threshold))
+    return (similar.join(ids.toDF("name_a", "a"), "a").join(ids.toDF("name_b", "b"), "b")
+            .select("name_a", "name_b", "similarity"))
 
 
 def similar_artist_names(artists: DataFrame, threshold: float = 0.5) -> DataFrame:

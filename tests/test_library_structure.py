@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from colisten.operators.canonical import canonical_tracks
 from colisten.operators.cores import core_tracks
-from colisten.operators.names import similar_artist_names
+from colisten.operators.names import similar_artist_names, similar_names
 from colisten.operators.reach import add_reach_summaries, track_reach
 from colisten.operators.sequences import frequent_track_sequences
 
@@ -96,6 +96,13 @@ def test_similar_names_match_a_comparison_of_all(spark, threshold):
     assert {(r["name_a"], r["name_b"]): tuple(r)[2:] for r in got} == expected
 
 
+def test_only_similar_names_leave_the_comparison(spark):
+    names = spark.createDataFrame([("made up one",), ("made up two",), ("other",)], "name string")
+    plan = similar_names(names)._jdf.queryExecution().optimizedPlan().toString()
+    # Pairs that merely share a piece aren't gathered to make them distinct.
+    assert "Join" in plan and "Aggregate [name_a" not in plan
+
+
 def test_reach_comes_from_stored_sketches(spark, scratch):
     # Track "hit" is in every playlist, which are found in several files; "rare" in one.
     listed = spark.range(30_000).select(
