@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+from colisten.operators import communities
 from colisten.operators.communities import track_communities
 
 # Made-up playlists: two tastes of five tracks each, one playlist that mixes them,
@@ -40,3 +41,11 @@ def test_without_links_every_track_is_alone(spark):
     rows = track_communities(entries(spark, [("x",), ("y", "y")])).collect()
     assert sorted(tuple(r) for r in rows) == [("x", "x"), ("y", "y")]
     assert track_communities(entries(spark, [("x",)]).limit(0)).count() == 0
+
+
+def test_turns_store_numbers_and_no_names(spark, monkeypatch):
+    stored, write = [], communities.materialize
+    monkeypatch.setattr(communities, "materialize", lambda df, name: stored.append((name, df.dtypes)) or write(df, name))
+    track_communities(entries(spark, LISTS))
+    turns = [dict(dtypes) for name, dtypes in stored if name == "communities-nodes"]
+    assert turns and all("string" not in kinds.values() for kinds in turns)
