@@ -8,6 +8,7 @@ least h.  Bounds only fall, and where none changes any more they are the cores.
 
 Only the membership is used, never pairs of tracks, and partners are counted by
 their bound before anything is gathered, so a track in every playlist is a few rows.
+Tracks are numbers meanwhile, and the membership stays in place: only bounds travel.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from colisten.operators import pairing
 from colisten.operators.itemsets import memberships
 from colisten.session import materialize, remove_materialized
 
@@ -33,14 +35,18 @@ def core_tracks(entries: DataFrame) -> DataFrame:
     Repeats within a playlist count once; rows without a track or playlist don't count.
     """
     spark = entries.sparkSession
-    known = entries.where(F.col("track_uri").isNotNull() & F.col("pid").isNotNull())
-    member, _ = materialize(memberships(known), "cores-members")
-    tracks, path = materialize(member.groupBy("track_uri").agg(F.count(F.lit(1)).alias("core")), "cores-tracks")
+    known = memberships(entries.where(F.col("track_uri").isNotNull() & F.col("pid").isNotNull()))
+    ids, _ = materialize(pairing.track_ids(known), "cores-ids")
+    member, _ = materialize(known.join(ids, "track_uri").select("pid", "tid"), "cores-members")
+    by_track, by_playlist = pairing.dealt_by(member, "tid"), pairing.dealt_by(member, "pid")
+    tracks, path = materialize(by_track.groupBy("tid").agg(F.count(F.lit(1)).alias("core")), "cores-tracks")
     before, total = None, tracks.agg(F.sum("core")).first()[0]
     while total != before:
-        playlists = _bounds(member, "pid", "track_uri", tracks)
-        tracks, new_path = materialize(_bounds(member, "track_uri", "pid", playlists), "cores-tracks")
+        playlists = _bounds(by_track, "pid", "tid", tracks)
+        tracks, new_path = materialize(_bounds(by_playlist, "tid", "pid", playlists), "cores-tracks")
         remove_materialized(spark, path)
         path = new_path
         before, total = total, tracks.agg(F.sum("core")).first()[0]
-    return tracks.select("track_uri", F.col("core").cast("int").alias("core"))
+    by_track.unpersist()
+    by_playlist.unpersist()
+    return tracks.join(ids, "tid").select("track_uri", F.col("core").cast("int").alias("core"))

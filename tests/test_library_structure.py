@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from colisten.operators.canonical import canonical_tracks
+from colisten.operators import cores
 from colisten.operators.cores import core_tracks
 from colisten.operators.names import similar_artist_names, similar_names
 from colisten.operators.reach import add_reach_summaries, track_reach
@@ -54,6 +55,14 @@ def test_cores_match_one_removal_after_another(spark):
     assert core_tracks(rows.where("false")).collect() == []
 
 
+def test_rounds_of_the_core_search_store_numbers_and_no_names(spark, monkeypatch):
+    stored, write = [], cores.materialize
+    monkeypatch.setattr(cores, "materialize", lambda df, name: stored.append((name, df.dtypes)) or write(df, name))
+    core_tracks(entries(spark, made_up_playlists(1, 10, 8, 5)))
+    rounds = [dict(dtypes) for name, dtypes in stored if name == "cores-tracks"]
+    assert rounds and all("string" not in kinds.values() for kinds in rounds)
+
+
 def occurs(sequence, playlist):
     rest = iter(playlist)
     return all(track in rest for track in sequence)
