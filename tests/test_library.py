@@ -109,6 +109,15 @@ def test_written_files_are_sorted_and_round_trip(spark, scratch):
     assert len([p for p in PLAYLISTS]) == len(open_single_csv(os.path.join(lenient_out, "playlists.csv"))) - 1
 
 
+def test_returned_rows_are_the_written_ones(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    write_slice(src, "s.json")
+    rows = jobs.normalize_library_files(spark, src, os.path.join(scratch, "out"), lenient=True)
+    assert "Aggregate" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert table_sizes(rows)["playlists"] == len(PLAYLISTS)
+
+
 def open_single_csv(folder):
     parts = [p for p in os.listdir(folder) if p.startswith("part-") and p.endswith(".csv")]
     assert len(parts) == 1
