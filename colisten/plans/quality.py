@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from colisten.operators import canonical, cleaning, names
-from colisten.session import scratch_path
+from colisten.session import remove_materialized, scratch_path
 from colisten.sources import flat, sinks
 from colisten.sources import tables as tb
 
@@ -116,7 +116,8 @@ def sort_by_pid(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 def export_sorted_csv(df: DataFrame, out: str) -> None:
     """Write an already numbered export as one headerless CSV file in ``seq`` order."""
-    sinks.write_csv(df.orderBy("seq").drop("seq"), out, single_file=True)
+    pieces = sinks.write_joined_csv(df.orderBy("seq").drop("seq"), out)
+    remove_materialized(df.sparkSession, pieces)
 
 
 def duplicate_track_names(spark: SparkSession, root: str) -> DataFrame:
